@@ -70,7 +70,10 @@ def line_checks(considered: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def place_orders(requests: DataFrame, shopper: DataFrame, product: DataFrame,
-                 purchase: DataFrame, order_line: DataFrame) -> Placement:
+                 purchase: DataFrame, order_line: DataFrame,
+                 order_base: int | None = None, item_base: int | None = None) -> Placement:
+    """Place ``requests``; new ids continue from the largest in ``purchase`` and ``order_line``
+    unless ``order_base`` / ``item_base`` give the largest id already used."""
     considered, retries = first_submissions(requests)
     customers = shopper.select("customer_id").distinct().withColumn("_customer", F.lit(True))
     checks = line_checks(considered, product)
@@ -87,10 +90,12 @@ def place_orders(requests: DataFrame, shopper: DataFrame, product: DataFrame,
                       F.coalesce("order_date", "submitted_at").alias("order_date"),
                       F.coalesce("total_price", F.lit(0).cast("decimal(10,2)")).alias("total_price"),
                       "line_count", "lines"))
-    headers = assign_ids(placed, ["seq"], max_id(purchase, "order_id"), "order_id")
+    order_base = max_id(purchase, "order_id") if order_base is None else order_base
+    item_base = max_id(order_line, "order_item_id") if item_base is None else item_base
+    headers = assign_ids(placed, ["seq"], order_base, "order_id")
     lines = (headers.select("order_id", "seq", F.posexplode("lines").alias("pos", "line"))
              .select("order_id", "seq", "pos", "line.product_id", "line.quantity", "line.unit_price"))
-    lines = assign_ids(lines, ["seq", "pos"], max_id(order_line, "order_item_id"), "order_item_id")
+    lines = assign_ids(lines, ["seq", "pos"], item_base, "order_item_id")
     rejected = (judged.where(F.col("reason").isNotNull()).select("seq", "order_ref", "reason")
                 .unionByName(retries.select("seq", "order_ref", F.lit("retry").alias("reason"))))
     return Placement(headers.select(*HEADER_COLUMNS), lines, rejected)
