@@ -65,3 +65,24 @@ def regroup_by_department_name(per_department: DataFrame, department: DataFrame,
             .agg(F.min("department_name").alias("department_name"),
                  *[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
             .select("department_name", *(extra_keys or []), *sums))
+
+
+# Row bound under which a dimension is broadcast; settable per session.
+BROADCAST_ROWS_CONF = "storeline.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 5_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension only after checking its size.
+
+    The dimension's rows are counted first (one job over the dimension alone).
+    At or under the bound in ``storeline.broadcast.maxRows`` it is broadcast,
+    so the fact side is never shuffled for the join; above it the join is a
+    plain shuffle join, where adaptive execution splits skewed keys.  Without
+    this check the planner, lacking statistics, can over-estimate a joined
+    dimension and broadcast the fact side instead.
+    """
+    bound = int(fact.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    if dim.count() <= bound:
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators.dims import active_product_departments, department_groups
+from storeline.operators.dims import active_product_departments, department_groups, join_dimension
 from storeline.operators.rows import active_rows
 from storeline.sources.store import Store, read_store, read_table
 
@@ -32,8 +32,8 @@ def approx_distinct_customers_by_department(store: Store) -> DataFrame:
     order headers.
     """
     mapping = active_product_departments(store.product, store.category, store.department)
-    per_order = (store.order_line.select("order_id", "product_id")
-                 .join(mapping.select("product_id", "department_id"), "product_id")
+    per_order = (join_dimension(store.order_line.select("order_id", "product_id"),
+                                mapping.select("product_id", "department_id"), "product_id")
                  .select("order_id", "department_id").distinct())
     buyers = per_order.join(store.purchase.select("order_id", "customer_id"), "order_id")
     sketches = (buyers.groupBy("department_id")

@@ -86,17 +86,21 @@ def register_employees(signup: DataFrame, staff: DataFrame) -> Registration:
 
 
 def _write(spark: SparkSession, name: str, table: DataFrame, result: Registration, key: str) -> str:
-    """Append accepted rows to a new copy of the account table; quarantine the rest."""
+    """The account rows to append (in the table's own columns), the accepted requests and the quarantine.
+
+    Only new rows are written: appending them to the account table adds files,
+    it never rewrites the accounts already stored.
+    """
     out = new_work_dir(spark, name)
-    columns = table.columns
-    write_table(table.unionByName(result.accepted.select(*columns)), f"{out}/{name}.parquet")
     write_table(result.accepted, f"{out}/accepted.parquet")
     write_table(result.rejected, f"{out}/quarantine.parquet")
+    accepted = spark.read.parquet(f"{out}/accepted.parquet")
+    write_table(accepted.select(*table.columns), f"{out}/{name}.parquet")
     return out
 
 
 def register_customers_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Accepted customer sign-ups with their new ids; new shopper table and quarantine written."""
+    """Accepted customer sign-ups with their new ids; rows to append and quarantine written."""
     shopper = read_table(spark, store_dir, "shopper")
     result = register_customers(read_table(spark, store_dir, "signup"), shopper)
     out = _write(spark, "shopper", shopper, result, "customer_id")
@@ -104,7 +108,7 @@ def register_customers_job(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def register_employees_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Accepted employee sign-ups with their new ids; new staff table and quarantine written."""
+    """Accepted employee sign-ups with their new ids; rows to append and quarantine written."""
     staff = read_table(spark, store_dir, "staff")
     result = register_employees(read_table(spark, store_dir, "signup"), staff)
     out = _write(spark, "staff", staff, result, "employee_id")

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.functions.money import customer_name, line_amount, zero_if_null
-from storeline.operators.dims import active_product_departments, regroup_by_department_name
+from storeline.operators.dims import active_product_departments, join_dimension, regroup_by_department_name
 from storeline.operators.rows import active_rows, distinct_lines
-from storeline.session import new_work_dir
+from storeline.session import new_work_dir, work_root
 from storeline.sources.export import export_csv
 from storeline.sources.store import Store, read_store
 
@@ -38,15 +38,14 @@ def sales_by_department(store: Store) -> DataFrame:
     """department_name, total_sales = Σ quantity × unit_price over counted lines.
 
     Plan: join the lines to the narrow product -> department mapping (a
-    broadcast when the catalog is small), drop re-delivered copies with one
+    broadcast when its checked size allows), drop re-delivered copies with one
     shuffle of three narrow columns, sum per department_id with map-side
     partial aggregation (so a hot product or department costs nothing extra),
     and only then merge namesake departments on the tiny per-department result.
     """
     mapping = active_product_departments(store.product, store.category, store.department)
-    lines = (store.order_line.select("order_item_id", "product_id", line_amount().alias("amount"))
-             .join(mapping.select("product_id", "department_id"), "product_id")
-             .dropDuplicates(["order_item_id"]))
+    lines = join_dimension(store.order_line.select("order_item_id", "product_id", line_amount().alias("amount")),
+                           mapping.select("product_id", "department_id"), "product_id").dropDuplicates(["order_item_id"])
     per_department = lines.groupBy("department_id").agg(F.sum("amount").alias("total_sales"))
     return regroup_by_department_name(per_department, store.department,
                                       {"total_sales": "decimal(31,2)"})
@@ -125,9 +124,13 @@ def generate_report(spark: SparkSession, store_dir: str, report_type: str,
                     export_dir: str | None = None, now: dt.datetime | None = None) -> tuple[DataFrame, str]:
     """Run one report by name over the store at ``store_dir`` and export it as CSV.
 
-    Returns the report DataFrame and the path of the exported file.
+    The report is computed once and checkpointed in the shared checkpoint
+    folder (which keeps its row order); the export and the returned DataFrame
+    both read the stored rows.  Returns the report and the exported path.
     """
-    report = run_report(read_store(spark, store_dir), report_type)
+    build = run_report(read_store(spark, store_dir), report_type)
+    work_root(spark)
+    report = build.checkpoint(eager=True)
     out_dir = export_dir or new_work_dir(spark, "exports")
     return report, export_csv(report, report_type, out_dir, now)
 

@@ -4,9 +4,9 @@ The counted lines are the department report's: each order_item_id once, the
 product live, its category and department existing, order status ignored.
 Every query follows the same plan shape:
 
-1. join the lines to the narrow product mapping first (planned by size: a
-   broadcast for a small catalog, a sort-merge join with skew splitting for a
-   big one), which drops lines of deleted or orphan products before any shuffle;
+1. join the lines to the narrow product mapping first (a broadcast when the
+   mapping's checked row count allows, otherwise a shuffle join with skew
+   splitting), which drops lines of deleted or orphan products before any shuffle;
 2. drop re-delivered copies with one shuffle keyed on order_item_id, which is
    uniformly spread whatever the skew of products or orders;
 3. aggregate with map-side partial aggregation, so a hot product, order or
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.money import line_amount
 from storeline.functions.text import ci
-from storeline.operators.dims import (active_product_departments, department_groups,
+from storeline.operators.dims import (active_product_departments, department_groups, join_dimension,
                                       regroup_by_department_name)
 from storeline.operators.rows import active_rows, deleted_rows, distinct_lines
 from storeline.sources.store import Store, read_store
@@ -31,11 +31,9 @@ def counted_lines(store: Store) -> DataFrame:
     """Distinct counted lines: order_item_id, order_id, product_id, category_id,
     department_id, quantity, amount."""
     mapping = active_product_departments(store.product, store.category, store.department)
-    return (store.order_line
-            .select("order_item_id", "order_id", "product_id", "quantity",
-                    line_amount().alias("amount"))
-            .join(mapping, "product_id")
-            .dropDuplicates(["order_item_id"]))
+    lines = store.order_line.select("order_item_id", "order_id", "product_id", "quantity",
+                                    line_amount().alias("amount"))
+    return join_dimension(lines, mapping, "product_id").dropDuplicates(["order_item_id"])
 
 
 def sales_by_category(store: Store) -> DataFrame:
@@ -96,9 +94,8 @@ def top_products_per_department(store: Store, k: int = 10) -> DataFrame:
 def lost_sales_deleted_products(store: Store) -> DataFrame:
     """product_id, product_name, units, sales of soft-deleted products that have lines."""
     deleted = deleted_rows(store.product).select("product_id", "product_name")
-    per_product = (store.order_line
-                   .select("order_item_id", "product_id", "quantity", line_amount().alias("amount"))
-                   .join(deleted.select("product_id"), "product_id", "left_semi")
+    lines = store.order_line.select("order_item_id", "product_id", "quantity", line_amount().alias("amount"))
+    per_product = (join_dimension(lines, deleted.select("product_id"), "product_id", "left_semi")
                    .dropDuplicates(["order_item_id"])
                    .groupBy("product_id")
                    .agg(F.sum("quantity").cast("bigint").alias("units"),
@@ -113,9 +110,8 @@ def price_drift_by_product(store: Store) -> DataFrame:
     once in floating point.
     """
     prices = store.product.select("product_id", "price")
-    lines = (store.order_line.select("order_item_id", "product_id", "unit_price")
-             .join(prices, "product_id")
-             .dropDuplicates(["order_item_id"]))
+    lines = join_dimension(store.order_line.select("order_item_id", "product_id", "unit_price"),
+                           prices, "product_id").dropDuplicates(["order_item_id"])
     return (lines.groupBy("product_id")
             .agg(F.first("price").alias("price"),
                  F.min("unit_price").alias("min_paid"),

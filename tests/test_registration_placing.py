@@ -49,8 +49,8 @@ def test_placement_is_all_or_nothing(spark, small_dir, scratch):
     ids = sorted(headers)
     top = tables["purchase"].agg(F.max("order_id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
-    out = placing.write_placement(spark, result, tables["purchase"], tables["order_line"], f"{scratch}/snap")
-    assert read_snapshot(spark, out, "purchase").count() == tables["purchase"].count() + len(ids)
-    assert read_snapshot(spark, out, "order_line").count() == tables["order_line"].count() + sum(lines.values())
+    out = placing.write_placement(spark, result, f"{scratch}/snap")
+    assert read_snapshot(spark, out, "purchase").count() == len(ids)
+    assert read_snapshot(spark, out, "order_line").count() == sum(lines.values())
     considered = tables["order_request"].dropDuplicates(["seq"]).count()
     assert len(ids) + result.rejected.count() == considered
