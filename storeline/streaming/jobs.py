@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from storeline.functions.money import line_amount
 from storeline.operators.dims import active_product_departments, regroup_by_department_name
 from storeline.operators.ids import max_id
-from storeline.plans.placing import HEADER_COLUMNS, place_orders
+from storeline.plans.placing import place_orders
 from storeline.plans.product_changes import PRODUCT_COLUMNS, apply_product_changes
 from storeline.plans.registration import CUSTOMER_FIELDS, STAFF_FIELDS, register
 from storeline.schema import ALL_SCHEMAS
@@ -165,7 +165,8 @@ def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_di
 
 
 def placed_orders_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return EpochLog(spark, f"{out_dir}/log").read("placed", PLACED).select(*HEADER_COLUMNS)
+    return EpochLog(spark, f"{out_dir}/log").read("placed", PLACED).select(
+        "seq", "order_id", "order_ref", "customer_id", "order_date", "total_price", "line_count")
 
 
 # Account registration ------------------------------------------------------
