@@ -127,6 +127,7 @@ PLACED = _schema([("order_id", T.LongType()), ("order_ref", T.LongType()), ("seq
 PLACED_LINES = _schema([("order_item_id", T.LongType()), ("order_id", T.LongType()), ("product_id", T.LongType()),
                         ("quantity", T.IntegerType()), ("unit_price", T.DecimalType(10, 2))])
 SEEN_REFS = _schema([("order_ref", T.LongType())])
+ID_MAXIMA = _schema([("order_id", T.LongType()), ("order_item_id", T.LongType())])
 REJECTED_ORDERS = _schema([("seq", T.LongType()), ("order_ref", T.LongType()), ("reason", T.StringType())])
 
 
@@ -143,19 +144,32 @@ def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_di
     def place_batch(batch: DataFrame, epoch: int) -> None:
         if log.is_committed(epoch):
             return
-        seen = log.read("seen_refs", SEEN_REFS).select("order_ref")
-        placed = log.read("placed", PLACED)
-        lines = log.read("lines", PLACED_LINES)
-        order_base = max(start_order, max_id(placed, "order_id"))
-        item_base = max(start_item, max_id(lines, "order_item_id"))
+        bounds = batch.agg(F.min("order_ref"), F.max("order_ref")).first()
+        if bounds[0] is None:
+            return
+        # Seen references are stored sorted per batch; the range filter lets
+        # Parquet statistics skip every earlier batch whose references lie
+        # outside this batch's range, instead of re-reading all history.
+        seen = (log.read("seen_refs", SEEN_REFS)
+                .where(F.col("order_ref").between(bounds[0], bounds[1])).select("order_ref"))
+        latest = log.latest("ids", ID_MAXIMA)
+        top = latest.first() if latest is not None else None
+        order_base = top.order_id if top else start_order
+        item_base = top.order_item_id if top else start_item
         fresh = batch.join(seen, "order_ref", "left_anti")
         repeated = (batch.join(seen, "order_ref", "left_semi")
                     .select("seq", "order_ref", F.lit("retry").alias("reason")))
         result = place_orders(fresh, shopper, product, purchase, order_line, order_base, item_base)
+        headers = result.headers.checkpoint(eager=True)
+        lines = result.order_line_rows().checkpoint(eager=True)
+        maxima = spark.createDataFrame(
+            [(max(order_base, headers.agg(F.max("order_id")).first()[0] or 0),
+              max(item_base, lines.agg(F.max("order_item_id")).first()[0] or 0))], ID_MAXIMA)
         log.write(epoch, {
-            "placed": result.headers,
-            "lines": result.order_line_rows(),
-            "seen_refs": fresh.select("order_ref").distinct(),
+            "placed": headers,
+            "lines": lines,
+            "seen_refs": fresh.select("order_ref").distinct().sortWithinPartitions("order_ref"),
+            "ids": maxima,
             "quarantine": result.rejected.unionByName(repeated),
         })
 
