@@ -83,10 +83,11 @@ def _accepted(parsed: DataFrame, action: str) -> DataFrame:
     return parsed.where((F.col("action") == action) & F.col("reason").isNull())
 
 
-def new_products(parsed: DataFrame, product: DataFrame) -> DataFrame:
-    """Accepted adds with product_id = max existing id + 1, + 2, ... in seq order."""
+def new_products(parsed: DataFrame, product: DataFrame, base_id: int | None = None) -> DataFrame:
+    """Accepted adds with product_id = max existing id (or ``base_id``) + 1, + 2, ... in seq order."""
     adds = _accepted(parsed, "add").select("seq", *EDITED_FIELDS)
-    numbered = assign_ids(adds, ["seq"], max_id(product, "product_id"), "product_id")
+    base = max_id(product, "product_id") if base_id is None else base_id
+    numbered = assign_ids(adds, ["seq"], base, "product_id")
     return numbered.select("product_id", "seq", *EDITED_FIELDS, F.lit(False).alias("is_deleted"))
 
 
@@ -153,7 +154,8 @@ def soft_delete_products(product: DataFrame, changes: DataFrame) -> ChangeResult
     return ChangeResult(table, deletes, none)
 
 
-def apply_product_changes(product: DataFrame, changes: DataFrame, category: DataFrame) -> ChangeResult:
+def apply_product_changes(product: DataFrame, changes: DataFrame, category: DataFrame,
+                          base_id: int | None = None) -> ChangeResult:
     """Apply adds, updates and soft deletes as if one at a time in seq order.
 
     An update or delete takes effect only if its product exists at that point:
@@ -161,9 +163,13 @@ def apply_product_changes(product: DataFrame, changes: DataFrame, category: Data
     from its add's seq on.  Because the edited fields of a product are simply
     overwritten and deletion is sticky, the sequential result equals: latest
     effective update per product, deleted if any effective delete names it.
+
+    ``product`` may hold just the products the batch names, with ``base_id``
+    the largest id of the whole catalog; the result then holds those products
+    and the added ones.
     """
     parsed = parse_changes(changes, category)
-    added = new_products(parsed, product)
+    added = new_products(parsed, product, base_id)
     existing = (product.select("product_id", F.lit(None).cast("bigint").alias("_since"))
                 .unionByName(added.select("product_id", F.col("seq").alias("_since"))))
     effective = (parsed.where(F.col("reason").isNull() & F.col("action").isin("update", "delete"))

@@ -236,36 +236,55 @@ REJECTED_CHANGES = _schema([("seq", T.LongType()), ("action", T.StringType()), (
                             ("reason", T.StringType())])
 
 
+PRODUCT_ID_MAX = _schema([("product_id", T.LongType())])
+
+
 def product_changes_stream(spark: SparkSession, store_dir: str, source: str, out_dir: str,
                            files_per_batch: int = 1) -> DataFrame:
-    """Merge the product change feed into the catalog batch by batch; returns the latest catalog."""
+    """Merge the product change feed into the catalog batch by batch; returns the latest catalog.
+
+    Each batch writes only the products it touched (their new state, added
+    products included) and the largest product id so far; the catalog is the
+    base table overlaid with the newest version of every touched product.
+    """
     log = EpochLog(spark, f"{out_dir}/log")
     category = read_table(spark, store_dir, "category")
-    initial = read_table(spark, store_dir, "product").select(
-        "product_id", F.lit(None).cast("bigint").alias("source_seq"), *PRODUCT_COLUMNS[1:])
+    base = read_table(spark, store_dir, "product")
+    start_id = max_id(base, "product_id")
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
         if log.is_committed(epoch):
             return
-        catalog = log.latest("catalog", CATALOG)
-        catalog = initial if catalog is None else catalog
-        result = apply_product_changes(catalog.select(*PRODUCT_COLUMNS), batch, category)
-        origins = (catalog.select("product_id", "source_seq")
-                   .unionByName(result.accepted.select("product_id", F.col("seq").alias("source_seq"))))
-        merged = result.table.join(origins, "product_id", "left").select(*CATALOG.fieldNames())
-        log.write(epoch, {"catalog": merged, "quarantine": result.rejected})
+        named = batch.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+        current = _current_catalog(spark, base, log).join(named, "product_id", "left_semi")
+        latest = log.latest("max_id", PRODUCT_ID_MAX)
+        top = latest.first().product_id if latest is not None else start_id
+        result = apply_product_changes(current.select(*PRODUCT_COLUMNS), batch, category, base_id=top)
+        added = result.accepted.select("product_id", F.col("seq").alias("source_seq")).checkpoint(eager=True)
+        origins = current.select("product_id", "source_seq").unionByName(added)
+        touched = result.table.join(origins, "product_id", "left").select(*CATALOG.fieldNames())
+        new_top = added.agg(F.max("product_id")).first()[0]
+        log.write(epoch, {"changes": touched, "quarantine": result.rejected,
+                          "max_id": spark.createDataFrame([(max(top, new_top or 0),)], PRODUCT_ID_MAX)})
 
     _run(_stream(spark, "product_change", source, files_per_batch).writeStream.foreachBatch(merge_batch),
          out_dir)
     return catalog_result(spark, store_dir, out_dir)
 
 
+def _current_catalog(spark: SparkSession, base: DataFrame, log: EpochLog) -> DataFrame:
+    """The base catalog overlaid with the newest committed version of each touched product."""
+    changes = log.read("changes", CATALOG)
+    newest = (changes.groupBy("product_id")
+              .agg(F.max_by(F.struct(*CATALOG.fieldNames()[1:]), "epoch").alias("r"))
+              .select("product_id", "r.*"))
+    untouched = (base.join(newest.select("product_id"), "product_id", "left_anti")
+                 .select("product_id", F.lit(None).cast("bigint").alias("source_seq"), *PRODUCT_COLUMNS[1:]))
+    return untouched.unionByName(newest.select(*CATALOG.fieldNames()))
+
+
 def catalog_result(spark: SparkSession, store_dir: str, out_dir: str) -> DataFrame:
-    latest = EpochLog(spark, f"{out_dir}/log").latest("catalog", CATALOG)
-    if latest is None:
-        return read_table(spark, store_dir, "product").select(
-            "product_id", F.lit(None).cast("bigint").alias("source_seq"), *PRODUCT_COLUMNS[1:])
-    return latest
+    return _current_catalog(spark, read_table(spark, store_dir, "product"), EpochLog(spark, f"{out_dir}/log"))
 
 
 # Query entry points: stream the store folder's own feed table, into a new work folder.
