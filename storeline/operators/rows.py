@@ -24,3 +24,8 @@ def distinct_lines(order_line: DataFrame, *columns: str) -> DataFrame:
     """
     cols = list(dict.fromkeys(["order_item_id", *columns])) if columns else order_line.columns
     return order_line.select(*cols).dropDuplicates(["order_item_id"])
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, one column ``row_count``: the global COUNT(*), computed as partial counts per task."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -38,6 +38,13 @@ def employees_by_email(signup: DataFrame, staff: DataFrame) -> DataFrame:
                         ["employee_id", "first_name", "last_name", "email", "role"])
 
 
+def unregistered_emails(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Requests whose e-mail no account holds yet (a NULL e-mail is never taken)."""
+    taken = accounts.where(F.col("email").isNotNull()).select(ci("email").alias("_email")).distinct()
+    return (requests.withColumn("_email", ci("email"))
+            .join(taken, "_email", "left_anti").drop("_email"))
+
+
 def shared_account_emails(shopper: DataFrame, staff: DataFrame) -> DataFrame:
     """customer_id, employee_id and the shopper's e-mail for addresses held by both."""
     customers = shopper.select("customer_id", "email", ci("email").alias("_email"))

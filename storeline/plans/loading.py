@@ -88,8 +88,9 @@ class BulkLoad:
     rejected: DataFrame
 
 
-def _defaults(table: str, batch: DataFrame, now) -> DataFrame:
-    """Fill omitted defaulted columns; an explicit NULL stays NULL."""
+def apply_defaults(batch: DataFrame, table: str, now=None) -> DataFrame:
+    """Fill the defaulted columns a batch omits (stock 0, not deleted, total 0.00, order date now);
+    an explicit NULL stays NULL."""
     fills = {
         "product": {"stock_quantity": F.lit(0), "is_deleted": F.lit(False)},
         "purchase": {"total_price": F.lit(Decimal("0.00")).cast("decimal(10,2)"), "is_deleted": F.lit(False),
@@ -114,7 +115,7 @@ def bulk_load(store: Store, batches: dict[str, DataFrame], now=None) -> BulkLoad
         if name not in batches:
             continue
         key = PRIMARY_KEYS[name]
-        rows = _defaults(name, batches[name], now)
+        rows = apply_defaults(batches[name], name, now)
         for fk in (f for f in FOREIGN_KEYS if f.child == name and f"{f.column}_ref" in rows.columns):
             ref = f"{fk.column}_ref"
             parent = new_ids[fk.parent].select(F.col("seq").alias(ref), F.col("id").alias("_parent_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeline.plans import reports
 from storeline.sources.export import read_export
@@ -43,3 +44,21 @@ def test_export_round_trip(spark, small_dir, scratch):
     assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(df), key=repr)
     header = spark.read.text(path).first()[0]
     assert header == "customer_name,number_of_orders,total_spent"
+
+
+def test_generated_report_keeps_its_order(spark, small_dir, duck_small, scratch):
+    df, _ = reports.generate_report(spark, small_dir, "popular_products", scratch)
+    assert_same_rows(df, duck_small, reports.POPULAR_PRODUCTS_SQL, ordered=True)
+
+
+def test_row_count_and_unregistered_emails(spark, small_dir):
+    from storeline.operators.rows import row_count
+    from storeline.plans.accounts import unregistered_emails
+    from storeline.sources.store import read_table
+    signup = read_table(spark, small_dir, "signup").where("account_type = 'customer'")
+    shopper = read_table(spark, small_dir, "shopper")
+    assert row_count(shopper).first().row_count == shopper.count()
+    fresh = unregistered_emails(signup, shopper)
+    matched = signup.join(shopper, F.collate(signup.email, "UNICODE_CI_AI") == F.collate(shopper.email, "UNICODE_CI_AI"),
+                          "left_semi")
+    assert fresh.count() + matched.count() == signup.count()
