@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeline.functions.money import line_amount
-from storeline.operators.dims import active_product_departments, regroup_by_department_name
+from storeline.operators.dims import active_product_departments, join_dimension, regroup_by_department_name
 from storeline.operators.ids import max_id
 from storeline.plans.placing import place_orders
 from storeline.plans.product_changes import PRODUCT_COLUMNS, apply_product_changes
@@ -69,10 +69,9 @@ def sales_by_department_stream(spark: SparkSession, store_dir: str, source: str,
     mapping = active_product_departments(read_table(spark, store_dir, "product"),
                                          read_table(spark, store_dir, "category"),
                                          read_table(spark, store_dir, "department"))
-    lines = (_stream(spark, "order_line", source, files_per_batch)
-             .select("order_item_id", "product_id", line_amount().alias("amount"))
-             .join(mapping.select("product_id", "department_id"), "product_id")
-             .dropDuplicates(["order_item_id"]))
+    lines = join_dimension(_stream(spark, "order_line", source, files_per_batch)
+                           .select("order_item_id", "product_id", line_amount().alias("amount")),
+                           mapping.select("product_id", "department_id"), "product_id").dropDuplicates(["order_item_id"])
     totals = (lines.groupBy("department_id")
               .agg(F.sum("amount").cast("decimal(31,2)").alias("total_sales")))
     _run(totals.writeStream.outputMode("complete")
