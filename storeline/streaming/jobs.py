@@ -205,9 +205,10 @@ def register_accounts_stream(spark: SparkSession, store_dir: str, source: str, o
         out, rejected = [], []
         for kind, table, key, fields in (("customer", shopper, "customer_id", CUSTOMER_FIELDS),
                                          ("employee", staff, "employee_id", STAFF_FIELDS)):
+            # Only ids (to continue numbering) and e-mails (to refuse taken ones) are needed.
             earlier = (accepted.where(F.col("account_type") == kind)
-                       .select(F.col("account_id").alias(key), *fields))
-            accounts = table.select(key, *fields).unionByName(earlier)
+                       .select(F.col("account_id").alias(key), "email"))
+            accounts = table.select(key, "email").unionByName(earlier)
             result = register(batch.where(F.col("account_type") == kind), accounts, key, fields)
             role = F.col("role") if "role" in fields else F.lit(None).cast("string").alias("role")
             out.append(result.accepted.select("seq", F.lit(kind).alias("account_type"),
