@@ -41,58 +41,69 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, se
 _WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+def _lower(run: str) -> str:
+    """Lower case, but for words with a capital sigma, whose lower case depends on its place."""
+    return run if "\u03a3" in run else run.lower()
+
+
 class WordCache:
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The tokenizer never joins text across white space, so a text's ids are
-    those of its words in a row.  Words are encoded once while they stay in the
-    cache, which is emptied when it holds ``limit`` words.
+    those of its words in a row.  It also ignores letter case and encodes letters
+    apart from the signs after them, so runs of letters are encoded once for all
+    their spellings.  Either table is emptied when it holds ``limit`` entries.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.limit, self.known = limit, {}
+        self.limit, self.known, self.letters, self.signs = limit, {}, {}, {"": b""}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode plain words together and split the ids where a word closes; all others one by one."""
-        known, plain, joint = self.known, set(), []
-        for word in words:
-            m = _WORD.fullmatch(word)
-            if m is None:
-                known[word] = self._encode(word).tobytes()
-                continue
-            if m[2]:
-                joint.append((word, m[1], m[2]))
-                if m[2] not in known:
-                    known[m[2]] = self._encode(m[2]).tobytes()
-            if m[1] not in known:
-                plain.add(m[1])
-        plain = list(plain)
-        for at in range(0, len(plain), 4096):
-            part = plain[at:at + 4096]
+    def _learn_letters(self, runs: list[str]) -> None:
+        """Encode runs of letters together and split the ids where a run closes."""
+        for at in range(0, len(runs), 4096):
+            part = runs[at:at + 4096]
             ids = self._encode(" ".join(part))
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(part):
                 data, a = ids.tobytes(), 0
-                for word, b in zip(part, (ends * 4).tolist()):
-                    known[word] = data[a:b]
+                for run, b in zip(part, (ends * 4).tolist()):
+                    self.letters[run] = data[a:b]
                     a = b
             else:
-                known.update((word, self._encode(word).tobytes()) for word in part)
-        known.update((word, known[a] + known[b]) for word, a, b in joint)
+                self.letters.update((run, self._encode(run).tobytes()) for run in part)
+
+    def _learn(self, words: set[str]) -> None:
+        known, letters, signs, split = self.known, self.letters, self.signs, _WORD.fullmatch
+        parts = []
+        for word in words:
+            if word.isalpha():
+                parts.append((word, _lower(word), ""))
+            elif m := split(word):
+                run, sign = m.groups()
+                if sign not in signs:
+                    signs[sign] = self._encode(sign).tobytes()
+                parts.append((word, _lower(run), sign))
+            else:
+                known[word] = self._encode(word).tobytes()
+        self._learn_letters(list({run for _, run, _ in parts}.difference(letters)))
+        for word, run, sign in parts:
+            known[word] = letters[run] + signs[sign] if sign else letters[run]
 
     def ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         if len(self.known) > self.limit:
-            self.known = {}
+            self.known, self.signs = {}, {"": b""}
+        if len(self.letters) > self.limit:
+            self.letters = {}
         known = self.known
         known[""] = b""
         missing = set(words).difference(known)
