@@ -32,14 +32,20 @@ def distinct_buckets(members: DataFrame) -> DataFrame:
 
 
 def bucket_tasks(members: DataFrame, buckets: DataFrame, block: int) -> DataFrame:
-    """The members of ``buckets`` dealt to tasks: bucket, left, right (the parts that meet), item."""
+    """The members of ``buckets`` dealt to tasks: bucket, left, right (the parts that meet), item.
+
+    Their work grows with the square of their few bytes, so they are spread over
+    a fixed number of partitions that Spark does not merge.
+    """
     parts = F.ceil(F.col("n") / block).cast("int")
     dealt = (members.join(buckets.select("bucket", parts.alias("parts")), "bucket")
              .withColumn("part", F.pmod(F.xxhash64("item", F.lit("part")), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .where("parts = 1 OR part <> other"))
-    return dealt.select("bucket", F.least("part", "other").alias("left"),
-                        F.greatest("part", "other").alias("right"), "item")
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (dealt.select("bucket", F.least("part", "other").alias("left"),
+                         F.greatest("part", "other").alias("right"), "item")
+            .repartition(partitions, "bucket", "left", "right"))
 
 
 def group_labels(n: int, near: Callable[[int], np.ndarray]) -> np.ndarray:

@@ -34,7 +34,7 @@ MAX_DISTANCE = 4
 BLOCKS = 6
 
 # Distinct fingerprints of one bucket that a task compares at once.
-BLOCK_ITEMS = 8192
+BLOCK_ITEMS = 4096
 _VOTES = 1 << 16
 
 
