@@ -132,8 +132,8 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to the default weights, with its own columns only."""
-    return mix(with_domain(docs.select("doc_id", "text", "lang", "source", *[
-        c for c in docs.columns if c not in ("doc_id", "text", "lang", "source", "domain")]))).select(*docs.columns)
+    whole = F.struct(*docs.columns).alias("whole")
+    return mix(with_domain(docs.select("doc_id", "text", "lang", "source", whole))).select("whole.*")
 
 
 def mixing_query(spark: SparkSession, sf_dir: str) -> DataFrame:
