@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 COLLATION = "UNICODE_CI_AI"
 
 # A plain signed decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A plain signed integer.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # One non-empty local part, a single '@', a dotted domain, no white space.
-EMAIL_SHAPE = r"^[^@\s\p{Z}]+@[^@\s\p{Z}.][^@\s\p{Z}]*\.[^@\s\p{Z}]*[^@\s\p{Z}.]$"
+EMAIL_SHAPE = r"^[^@\s\p{Z}]+@[^@\s\p{Z}.][^@\s\p{Z}]*\.[^@\s\p{Z}]*[^@\s\p{Z}.]\z"
 
 
 def _col(c: Column | str) -> Column:

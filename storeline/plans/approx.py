@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from storeline.operators.dims import active_product_departments, department_groups, join_dimension
 from storeline.operators.rows import active_rows
+from storeline.operators.sizes import stored
+from storeline.session import new_work_dir
 from storeline.sources.store import Store, read_store, read_table
 
 # 2^14 registers: relative standard error about 0.8%.
@@ -57,7 +59,8 @@ def approx_order_total_quantiles(purchase: DataFrame, accuracy: int = 100_000) -
 def approx_top_products(order_line: DataFrame, share: float = 0.01) -> DataFrame:
     """product_id, lines for every product on at least ``share`` of all distinct lines."""
     lines = order_line.select("order_item_id", "product_id").dropDuplicates(["order_item_id"])
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = stored(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")),
+                    new_work_dir(order_line.sparkSession, "product-lines"))
     total = counts.agg(F.sum("lines")).first()[0] or 0
     return counts.where(F.col("lines") >= F.lit(share * total)).select("product_id", "lines")
 

@@ -61,19 +61,17 @@ class RekeyResult:
 def rekey_cascade(product: DataFrame, order_line: DataFrame, mapping: DataFrame) -> RekeyResult:
     """Change product keys by ``mapping`` (old_id, new_id) and carry them into order lines.
 
-    A mapping is rejected when its new id already belongs to a product that
-    keeps its id, when two mappings share a new id, or when one old id has two
-    mappings.  Accepted mappings change product.product_id and every
+    A mapping is rejected when its new id already belongs to a product, even one
+    that would get another id itself, when two mappings share a new id, or when
+    one old id has two mappings.  Accepted mappings change product.product_id and every
     order_line.product_id equal to the old id, whether or not that line's
     product exists.
     """
     m = mapping.select("old_id", "new_id")
     old_dupes = m.groupBy("old_id").agg(F.count(F.lit(1)).alias("_n_old"))
     new_dupes = m.groupBy("new_id").agg(F.count(F.lit(1)).alias("_n_new"))
-    kept_ids = (product.select(F.col("product_id").alias("new_id"))
-                .join(m.select(F.col("old_id").alias("new_id")), "new_id", "left_anti")
-                .distinct().withColumn("_collides", F.lit(True)))
-    judged = (m.join(old_dupes, "old_id").join(new_dupes, "new_id").join(kept_ids, "new_id", "left")
+    taken = product.select(F.col("product_id").alias("new_id")).distinct().withColumn("_collides", F.lit(True))
+    judged = (m.join(old_dupes, "old_id").join(new_dupes, "new_id").join(taken, "new_id", "left")
               .withColumn("reason",
                           F.when(F.col("_n_old") > 1, F.lit("old_id_mapped_twice"))
                           .when(F.col("_n_new") > 1, F.lit("new_id_shared"))

@@ -54,11 +54,12 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str, verify: bool = False) -> DataFrame:
-    """One table under its declared schema; ``verify`` first compares the file footer."""
+    """One table under its declared schema; ``verify`` first compares the footer of every file."""
     schema = ALL_SCHEMAS[name]
     path = table_path(store_dir, name)
     if verify:
-        check_schema(spark.read.parquet(path).schema, schema, name)
+        for file in spark.read.schema(schema).parquet(path).inputFiles():
+            check_schema(spark.read.parquet(file).schema, schema, f"{name} ({file})")
     return spark.read.schema(schema).parquet(path)
 
 
