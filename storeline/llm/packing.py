@@ -55,14 +55,18 @@ class WordCache:
     their spellings.  Either table is emptied when it holds ``limit`` entries.
     """
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.limit, self.known, self.letters, self.signs = limit, {}, {}, {"": b""}
+        self.limit = limit
+        self.clear()
+
+    def clear(self) -> None:
+        self.known, self.letters, self.signs = {}, {}, {"": b""}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
@@ -189,6 +193,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
                     packed, used = window()
                     yield packed
                     first, names, tokens, held = first + used, [], [], 0
+        # Workers outlive their tasks, and an idle one should not hold these tables.
+        cache.clear()
         if names:
             yield window()[0]
 
