@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators.ids import assign_ids, max_id
-from storeline.schema import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, STORE_SCHEMAS
+from storeline.operators.sizes import broadcast_if_small
+from storeline.schema import (FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, STORE_SCHEMAS, ForeignKey,
+                              required_columns)
 from storeline.session import new_work_dir
 from storeline.sources.store import (Store, check_schema, read_store, read_table, table_path,
                                      write_snapshot, write_table)
@@ -100,12 +102,36 @@ def apply_defaults(batch: DataFrame, table: str, now=None) -> DataFrame:
     return batch.withColumns(missing) if missing else batch
 
 
+def _resolve_parent(rows: DataFrame, fk: ForeignKey, parent: DataFrame, batch_ids: DataFrame | None) -> DataFrame:
+    """``rows`` with the id of an existing parent in the reference ``fk``, or with a reason in ``_reason``.
+
+    One join looks up both kinds of names: ids of stored parents, and seqs of
+    parents in the same batch (``batch_ids``: seq, id).
+    """
+    ref = f"{fk.column}_ref"
+    key = F.col(fk.parent_key)
+    known = parent.select(F.lit(False).alias("_by_ref"), key.alias("_name"), key.alias("_parent_id"))
+    if batch_ids is not None:
+        known = known.unionByName(batch_ids.select(F.lit(True).alias("_by_ref"), F.col("seq").alias("_name"),
+                                                   F.col("id").alias("_parent_id")))
+    if ref not in rows.columns:
+        rows = rows.withColumn(ref, F.lit(None).cast("bigint"))
+    named = rows.withColumns({"_by_ref": F.col(ref).isNotNull(), "_name": F.coalesce(ref, fk.column)})
+    missing = (F.when(F.col("_name").isNull(), f"null_{fk.column}")
+               .when(F.col("_parent_id").isNull(), F.when(F.col("_by_ref"), f"unknown_{ref}")
+                     .otherwise(f"unknown_{fk.column}")))
+    return (named.join(broadcast_if_small(known), ["_by_ref", "_name"], "left")
+            .withColumns({"_reason": F.coalesce("_reason", missing), fk.column: F.col("_parent_id")})
+            .drop("_by_ref", "_name", "_parent_id", ref))
+
+
 def bulk_load(store: Store, batches: dict[str, DataFrame], now=None) -> BulkLoad:
     """Append ``batches`` (table -> rows with ``seq``) to ``store``, parents first.
 
     A child column ``<fk>_ref`` names the seq of a parent row of the same
-    batch; it is resolved to that parent's new id.  Rows whose reference
-    cannot be resolved are rejected.  Not idempotent: loading twice appends twice.
+    batch; it is resolved to that parent's new id.  Rows without a value in a
+    required column are rejected, and so are rows whose parent, named either
+    way, does not exist.  Not idempotent: loading twice appends twice.
     """
     tables = store.tables()
     new_ids: dict[str, DataFrame] = {}
@@ -116,17 +142,15 @@ def bulk_load(store: Store, batches: dict[str, DataFrame], now=None) -> BulkLoad
             continue
         key = PRIMARY_KEYS[name]
         rows = apply_defaults(batches[name], name, now)
-        for fk in (f for f in FOREIGN_KEYS if f.child == name and f"{f.column}_ref" in rows.columns):
-            ref = f"{fk.column}_ref"
-            parent = new_ids[fk.parent].select(F.col("seq").alias(ref), F.col("id").alias("_parent_id"))
-            rows = (rows.join(parent, ref, "left")
-                    .withColumn(fk.column, F.when(F.col(ref).isNull(), F.col(fk.column))
-                                .otherwise(F.col("_parent_id")))
-                    .withColumn("_unresolved", F.col(ref).isNotNull() & F.col("_parent_id").isNull())
-                    .drop("_parent_id"))
-            rejected.append(rows.where("_unresolved").select(F.lit(name).alias("table_name"), "seq",
-                                                             F.lit(f"unknown_{ref}").alias("reason")))
-            rows = rows.where(~F.col("_unresolved")).drop("_unresolved", ref)
+        parents = [fk for fk in FOREIGN_KEYS if fk.child == name]
+        plain = set(required_columns(name)) - {key} - {fk.column for fk in parents}
+        reasons = [F.when(F.col(c).isNull(), f"null_{c}") for c in rows.columns if c in plain]
+        rows = rows.withColumn("_reason", F.coalesce(*reasons, F.lit(None).cast("string")))
+        for fk in parents:
+            rows = _resolve_parent(rows, fk, tables[fk.parent], new_ids.get(fk.parent))
+        rejected.append(rows.where("_reason IS NOT NULL")
+                        .select(F.lit(name).alias("table_name"), "seq", F.col("_reason").alias("reason")))
+        rows = rows.where("_reason IS NULL").drop("_reason")
         numbered = assign_ids(rows, ["seq"], max_id(tables[name], key), key)
         new_ids[name] = numbered.select("seq", F.col(key).alias("id"))
         loaded[name] = numbered.select(*tables[name].columns)

@@ -101,16 +101,17 @@ def place_orders(requests: DataFrame, shopper: DataFrame, product: DataFrame,
     return Placement(headers.select(*HEADER_COLUMNS), lines, rejected)
 
 
-def write_placement(spark: SparkSession, result: Placement, out_dir: str) -> str:
-    """The rows to append to purchase and order_line as one committed snapshot, plus the quarantine.
+def write_placement(spark: SparkSession, result: Placement, store_dir: str, out_dir: str) -> str:
+    """purchase and order_line with the new orders as one committed snapshot, plus the quarantine.
 
-    Only the new rows are written (never a copy of the existing tables), and
-    both tables are written before the commit marker, so readers see the new
-    orders with all their lines or not at all.
+    Only the new rows are written: the snapshot names those stored in
+    ``store_dir`` and never copies them.  Both tables are written before the
+    commit marker, so readers see the new orders with all their lines or not at all.
     """
     write_table(result.headers, f"{out_dir}/placed.parquet")
     write_table(result.rejected, f"{out_dir}/quarantine.parquet")
-    write_snapshot(spark, {"purchase": result.purchase_rows(), "order_line": result.order_line_rows()}, out_dir)
+    write_snapshot(spark, {"purchase": result.purchase_rows(), "order_line": result.order_line_rows()},
+                   out_dir, store_dir)
     return out_dir
 
 
@@ -120,7 +121,7 @@ def place_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:
     order_line = read_table(spark, store_dir, "order_line")
     result = place_orders(read_table(spark, store_dir, "order_request"), read_table(spark, store_dir, "shopper"),
                           read_table(spark, store_dir, "product"), purchase, order_line)
-    out = write_placement(spark, result, new_work_dir(spark, "place_orders"))
+    out = write_placement(spark, result, store_dir, new_work_dir(spark, "place_orders"))
     return spark.read.parquet(f"{out}/placed.parquet")
 
 

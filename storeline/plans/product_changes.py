@@ -170,14 +170,17 @@ def apply_product_changes(product: DataFrame, changes: DataFrame, category: Data
     """
     parsed = parse_changes(changes, category)
     added = new_products(parsed, product, base_id)
-    existing = (product.select("product_id", F.lit(None).cast("bigint").alias("_since"))
-                .unionByName(added.select("product_id", F.col("seq").alias("_since"))))
-    effective = (parsed.where(F.col("reason").isNull() & F.col("action").isin("update", "delete"))
-                 .join(existing, "product_id")
-                 .where(F.col("_since").isNull() | (F.col("seq") > F.col("_since")))
-                 .drop("_since"))
-    updates = latest_updates(effective)
-    deletes = effective.where(F.col("action") == "delete").select("product_id").distinct()
+    since = added.select("product_id", F.col("seq").alias("_since"))
+
+    def in_effect(latest: DataFrame) -> DataFrame:
+        """Without changes to products that a later add creates; unknown ids match nothing in the catalog."""
+        return (latest.join(since, "product_id", "left")
+                .where(F.col("_since").isNull() | (F.col("seq") > F.col("_since"))).drop("_since"))
+
+    # Reduced to one row per product before any join, so an often edited product is no hot key.
+    updates = in_effect(latest_updates(parsed))
+    deletes = in_effect(_accepted(parsed, "delete").where(F.col("product_id").isNotNull())
+                        .groupBy("product_id").agg(F.max("seq").alias("seq")))
     catalog = (product.select(*PRODUCT_COLUMNS)
                .unionByName(added.select(*PRODUCT_COLUMNS)))
     return ChangeResult(_apply(catalog, updates, deletes), added, _quarantine(parsed))

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from storeline.functions.text import char_length, ci
 from storeline.operators.ids import assign_ids, max_id
+from storeline.schema import STORE_SCHEMAS
 from storeline.session import new_work_dir
-from storeline.sources.store import read_table, write_table
+from storeline.sources.store import read_table, write_snapshot, write_table
 
 CUSTOMER_FIELDS = ["first_name", "last_name", "email", "password_hash"]
 STAFF_FIELDS = [*CUSTOMER_FIELDS, "role"]
@@ -85,33 +86,29 @@ def register_employees(signup: DataFrame, staff: DataFrame) -> Registration:
     return register(requests, staff, "employee_id", STAFF_FIELDS)
 
 
-def _write(spark: SparkSession, name: str, table: DataFrame, result: Registration, key: str) -> str:
-    """The account rows to append (in the table's own columns), the accepted requests and the quarantine.
+def write_registration(spark: SparkSession, result: Registration, table: str, store_dir: str, out_dir: str) -> str:
+    """The account table with the new accounts as one committed snapshot, plus accepted requests and quarantine.
 
-    Only new rows are written: appending them to the account table adds files,
-    it never rewrites the accounts already stored.
+    Only new rows are written: the snapshot names the accounts stored in
+    ``store_dir`` and never rewrites them.
     """
-    out = new_work_dir(spark, name)
-    write_table(result.accepted, f"{out}/accepted.parquet")
-    write_table(result.rejected, f"{out}/quarantine.parquet")
-    accepted = spark.read.parquet(f"{out}/accepted.parquet")
-    write_table(accepted.select(*table.columns), f"{out}/{name}.parquet")
-    return out
+    write_table(result.accepted, f"{out_dir}/accepted.parquet")
+    write_table(result.rejected, f"{out_dir}/quarantine.parquet")
+    accepted = spark.read.parquet(f"{out_dir}/accepted.parquet")
+    return write_snapshot(spark, {table: accepted.select(*STORE_SCHEMAS[table].names)}, out_dir, store_dir)
 
 
 def register_customers_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Accepted customer sign-ups with their new ids; rows to append and quarantine written."""
-    shopper = read_table(spark, store_dir, "shopper")
-    result = register_customers(read_table(spark, store_dir, "signup"), shopper)
-    out = _write(spark, "shopper", shopper, result, "customer_id")
+    """Accepted customer sign-ups with their new ids; the grown account table and the quarantine are written."""
+    result = register_customers(read_table(spark, store_dir, "signup"), read_table(spark, store_dir, "shopper"))
+    out = write_registration(spark, result, "shopper", store_dir, new_work_dir(spark, "shopper"))
     return spark.read.parquet(f"{out}/accepted.parquet")
 
 
 def register_employees_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Accepted employee sign-ups with their new ids; rows to append and quarantine written."""
-    staff = read_table(spark, store_dir, "staff")
-    result = register_employees(read_table(spark, store_dir, "signup"), staff)
-    out = _write(spark, "staff", staff, result, "employee_id")
+    """Accepted employee sign-ups with their new ids; the grown account table and the quarantine are written."""
+    result = register_employees(read_table(spark, store_dir, "signup"), read_table(spark, store_dir, "staff"))
+    out = write_registration(spark, result, "staff", store_dir, new_work_dir(spark, "staff"))
     return spark.read.parquet(f"{out}/accepted.parquet")
 
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from storeline.schema import ALL_SCHEMAS, STORE_SCHEMAS
 
 COMMIT_MARKER = "_snapshot_committed"
+_MARKER_SCHEMA = "table_name STRING, folder STRING"
 
 
 class SchemaMismatch(ValueError):
@@ -92,26 +94,44 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], snapshot_dir: str) -> str:
+def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], snapshot_dir: str,
+                   base_dir: str | None = None) -> str:
     """Write several tables as one snapshot: all of them, then the commit marker.
 
-    Readers go through :func:`read_snapshot`, which refuses a snapshot without
-    the marker, so a failure half-way leaves nothing that looks complete.
+    With ``base_dir``, a store or an earlier snapshot, ``tables`` hold only the
+    rows to append: the marker then also names the folders of the rows stored
+    there, which are neither copied nor changed.  Readers go through
+    :func:`read_snapshot`, which refuses a snapshot without the marker, so a
+    failure half-way leaves nothing that looks complete.
     """
+    folders = []
     for name, df in tables.items():
-        write_table(df, table_path(snapshot_dir, name))
-    marker = spark.createDataFrame([(name,) for name in tables], "table_name STRING")
+        before = _table_folders(spark, base_dir, name) if base_dir else []
+        folders += [(name, folder) for folder in [*before, write_table(df, table_path(snapshot_dir, name))]]
+    marker = spark.createDataFrame(folders, _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(f"{snapshot_dir.rstrip('/')}/{COMMIT_MARKER}")
     return snapshot_dir
 
 
-def snapshot_tables(spark: SparkSession, snapshot_dir: str) -> list[str]:
-    """Names of the tables in a committed snapshot; raises if it is not committed."""
-    marker = spark.read.schema("table_name STRING").json(f"{snapshot_dir.rstrip('/')}/{COMMIT_MARKER}")
-    return sorted(r.table_name for r in marker.collect())
+def snapshot_folders(spark: SparkSession, snapshot_dir: str) -> dict[str, list[str]]:
+    """The folders that hold each table of a committed snapshot; raises if it is not committed."""
+    folders: dict[str, list[str]] = {}
+    for row in spark.read.schema(_MARKER_SCHEMA).json(f"{snapshot_dir.rstrip('/')}/{COMMIT_MARKER}").collect():
+        folders.setdefault(row.table_name, []).append(row.folder)
+    return folders
+
+
+def _table_folders(spark: SparkSession, store_dir: str, name: str) -> list[str]:
+    """The folders of one table in a snapshot, or in a plain store, which has no marker."""
+    try:
+        return snapshot_folders(spark, store_dir).get(name, [])
+    except AnalysisException:
+        return [table_path(store_dir, name)]
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
-    if name not in snapshot_tables(spark, snapshot_dir):
+    """One table of a committed snapshot: the rows it was based on and those it added."""
+    folders = snapshot_folders(spark, snapshot_dir)
+    if name not in folders:
         raise FileNotFoundError(f"{name} is not part of the committed snapshot {snapshot_dir}")
-    return read_table(spark, snapshot_dir, name)
+    return spark.read.schema(ALL_SCHEMAS[name]).parquet(*folders[name])

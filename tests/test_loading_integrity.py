@@ -92,11 +92,21 @@ def test_bulk_load_resolves_references_in_input_order(spark, scratch):
     store_dir, _ = loading.create_tables(spark, f"{scratch}/store")
     store = read_store(spark, store_dir)
     batches = loading.bootstrap_batches(spark)
-    batches["purchase"] = spark.createDataFrame([(1, 5), (2, 6)], "seq BIGINT, customer_id BIGINT")
+    # Made-up shoppers; the third has no e-mail.
+    batches["shopper"] = spark.createDataFrame(
+        [(i, "A", "B", mail, "x") for i, mail in ((11, "a@b.example"), (12, "c@d.example"), (13, None))],
+        "seq BIGINT, first_name STRING, last_name STRING, email STRING, password_hash STRING")
+    batches["purchase"] = spark.createDataFrame(
+        [(1, None, 11), (2, 2, None), (3, 99, None), (4, None, 13), (5, None, None)],
+        "seq BIGINT, customer_id BIGINT, customer_id_ref BIGINT")
     batches["category"] = batches["category"].unionByName(
         spark.createDataFrame([(7, "Orphan", 99, None)],
                               "seq BIGINT, category_name STRING, department_id_ref BIGINT, department_id BIGINT"))
     result = loading.bulk_load(store, batches, now="2024-01-01 00:00:00")
-    assert [r.seq for r in result.rejected.collect()] == [7]
+    assert {tuple(r) for r in result.rejected.collect()} == {
+        ("category", 7, "unknown_department_id_ref"), ("shopper", 13, "null_email"),
+        ("purchase", 3, "unknown_customer_id"), ("purchase", 4, "unknown_customer_id_ref"),
+        ("purchase", 5, "null_customer_id")}
+    assert sorted(r.customer_id for r in result.loaded["purchase"].collect()) == [1, 2]
     purchases = sorted((r.order_id, str(r.total_price), r.is_deleted) for r in result.loaded["purchase"].collect())
     assert purchases == [(1, "0.00", False), (2, "0.00", False)]

@@ -39,6 +39,22 @@ def test_accepted_emails_are_distinct_and_new(spark, small_dir):
     assert result.accepted.count() + result.rejected.count() == customers
 
 
+def test_snapshots_hold_old_and_new_accounts(spark, small_dir, scratch):
+    shopper = read_table(spark, small_dir, "shopper")
+    first = registration.register_customers(read_table(spark, small_dir, "signup"), shopper)
+    one = registration.write_registration(spark, first, "shopper", small_dir, f"{scratch}/one")
+    grown = read_snapshot(spark, one, "shopper")
+    assert grown.count() == shopper.count() + first.accepted.count() == grown.select("customer_id").distinct().count()
+    # A made-up request on top of the first snapshot; the batch sent again adds nothing else.
+    late = (read_table(spark, small_dir, "signup").where("account_type = 'customer'").limit(1)
+            .withColumns({"seq": F.lit(10**12), "email": F.lit("late@made-up.example"), "first_name": F.lit("L"),
+                          "last_name": F.lit("M"), "password_hash": F.lit("x")}))
+    second = registration.register_customers(read_table(spark, small_dir, "signup").unionByName(late), grown)
+    two = registration.write_registration(spark, second, "shopper", one, f"{scratch}/two")
+    assert second.accepted.count() == 1
+    assert read_snapshot(spark, two, "shopper").count() == grown.count() + 1
+
+
 def test_placement_is_all_or_nothing(spark, small_dir, scratch):
     tables = {t: read_table(spark, small_dir, t) for t in ("order_request", "shopper", "product", "purchase",
                                                            "order_line")}
@@ -49,8 +65,9 @@ def test_placement_is_all_or_nothing(spark, small_dir, scratch):
     ids = sorted(headers)
     top = tables["purchase"].agg(F.max("order_id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
-    out = placing.write_placement(spark, result, f"{scratch}/snap")
-    assert read_snapshot(spark, out, "purchase").count() == len(ids)
-    assert read_snapshot(spark, out, "order_line").count() == sum(lines.values())
+    out = placing.write_placement(spark, result, small_dir, f"{scratch}/snap")
+    assert read_snapshot(spark, out, "purchase").count() == tables["purchase"].count() + len(ids)
+    assert read_snapshot(spark, out, "order_line").count() == tables["order_line"].count() + sum(lines.values())
+    assert read_table(spark, out, "purchase").count() == len(ids), "stored orders are not copied"
     considered = tables["order_request"].dropDuplicates(["seq"]).count()
     assert len(ids) + result.rejected.count() == considered
