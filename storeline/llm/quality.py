@@ -94,14 +94,32 @@ def word_vectors(texts: DataFrame, words: list[str]) -> np.ndarray:
     """Unit vectors of the shapes and ``words`` from their neighbours in ``texts``."""
     own = np.vstack((index_vectors([f"\0{i}" for i in range(_SHAPES)]), index_vectors(words)))
     table = _row_table(words)
+    places = np.nonzero(own)[1].reshape(len(own), -1)
+    signs = np.take_along_axis(own, places, axis=1)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(own, dtype=np.float64)
+        total, left, right, held = np.zeros(own.size), [], [], 0
+
+        def add_pairs() -> None:
+            ends = [np.concatenate(side, dtype=np.int64) for side in (left, right)]
+            for row, neighbour in (ends, ends[::-1]):
+                for place, sign in zip(places.T, signs.T):
+                    np.add.at(total, row * DIMENSIONS + place[neighbour], sign[neighbour].astype(np.float64))
+
         for batch in batches:
             for text in batch.column(0):
                 at = token_rows(text.as_py(), table)
-                for left, right in ((at[:-1], at[1:]), (at[1:], at[:-1])):
-                    np.add.at(total, left, own[right])
+                for start in range(0, len(at), _SEGMENT):
+                    part = at[start:start + _SEGMENT + 1]
+                    left.append(part[:-1])
+                    right.append(part[1:])
+                    held += len(part)
+                    if held >= _SEGMENT:
+                        add_pairs()
+                        left, right, held = [], [], 0
+        if held:
+            add_pairs()
+        total = total.reshape(own.shape)
         used = np.flatnonzero(np.abs(total).sum(axis=1))
         yield pa.record_batch({"row": pa.array(used), "v": pa.array(total[used].tolist(), pa.list_(pa.float64()))})
 
