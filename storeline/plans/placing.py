@@ -69,22 +69,26 @@ def line_checks(considered: DataFrame, product: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("line_count"), F.bool_and("ok").alias("lines_ok")))
 
 
+def judge_submissions(considered: DataFrame, shopper: DataFrame, product: DataFrame) -> DataFrame:
+    """``considered`` with line_count and ``reason``, NULL for a submission that can be placed."""
+    customers = shopper.select("customer_id").distinct().withColumn("_customer", F.lit(True))
+    return (considered
+            .join(customers, "customer_id", "left")
+            .join(line_checks(considered, product), "seq", "left")
+            .withColumn("line_count", F.coalesce("line_count", F.lit(0)).cast("int"))
+            .withColumn("reason",
+                        F.when(F.col("customer_id").isNull(), F.lit("missing_customer"))
+                        .when(F.col("_customer").isNull(), F.lit("unknown_customer"))
+                        .when(~F.coalesce("lines_ok", F.lit(True)), F.lit("invalid_line"))))
+
+
 def place_orders(requests: DataFrame, shopper: DataFrame, product: DataFrame,
                  purchase: DataFrame, order_line: DataFrame,
                  order_base: int | None = None, item_base: int | None = None) -> Placement:
     """Place ``requests``; new ids continue from the largest in ``purchase`` and ``order_line``
     unless ``order_base`` / ``item_base`` give the largest id already used."""
     considered, retries = first_submissions(requests)
-    customers = shopper.select("customer_id").distinct().withColumn("_customer", F.lit(True))
-    checks = line_checks(considered, product)
-    judged = (considered
-              .join(customers, "customer_id", "left")
-              .join(checks, "seq", "left")
-              .withColumn("line_count", F.coalesce("line_count", F.lit(0)).cast("int"))
-              .withColumn("reason",
-                          F.when(F.col("customer_id").isNull(), F.lit("missing_customer"))
-                          .when(F.col("_customer").isNull(), F.lit("unknown_customer"))
-                          .when(~F.coalesce("lines_ok", F.lit(True)), F.lit("invalid_line"))))
+    judged = judge_submissions(considered, shopper, product)
     placed = (judged.where(F.col("reason").isNull())
               .select("order_ref", "seq", "customer_id",
                       F.coalesce("order_date", "submitted_at").alias("order_date"),

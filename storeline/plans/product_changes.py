@@ -48,10 +48,10 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def parse_changes(changes: DataFrame, category: DataFrame) -> DataFrame:
+def parse_changes(changes: DataFrame, category: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Normalise the action and convert the typed-in fields; add ``reason`` for invalid ones.
 
-    Output columns: seq, action, product_id, the five converted fields, reason.
+    Output columns: seq, action, product_id, the five converted fields, those in ``keep``, reason.
     ``reason`` is NULL for a valid change; deletes need no fields.
     """
     categories = category.select(F.col("category_id").alias("_known_category")).distinct()
@@ -60,7 +60,7 @@ def parse_changes(changes: DataFrame, category: DataFrame) -> DataFrame:
         "product_name", "description",
         parse_decimal("price").alias("price"),
         parse_int("stock_quantity").alias("stock_quantity"),
-        parse_bigint("category_id").alias("category_id"))
+        parse_bigint("category_id").alias("category_id"), *(keep or []))
         .join(categories, F.col("category_id") == F.col("_known_category"), "left"))
     needs_fields = F.col("action").isin("add", "update")
     reason = _first_failure([

@@ -1,4 +1,4 @@
-"""The store's three reports: sales by department, popular products, customer orders.
+"""The store's reports: sales by department, popular products, customer orders, customer retention.
 
 Each report is a pure function of the store; :func:`generate_report` picks one
 by name and exports it as a timestamped CSV file.
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.money import customer_name, line_amount, zero_if_null
@@ -31,6 +31,7 @@ REPORT_SCHEMAS = {
     "sales_by_department": "department_name STRING, total_sales DECIMAL(31,2)",
     "popular_products": "product_name STRING, price DECIMAL(10,2), total_ordered BIGINT",
     "customer_orders": "customer_name STRING, number_of_orders BIGINT, total_spent DECIMAL(20,2)",
+    "customer_retention": "cohort_month DATE, months_since INT, customers BIGINT, revenue DECIMAL(20,2)",
 }
 
 
@@ -104,10 +105,30 @@ def customer_orders(store: Store, ordered: bool = True) -> DataFrame:
     return joined.select("customer_name", "number_of_orders", "total_spent")
 
 
+def customer_retention(store: Store) -> DataFrame:
+    """cohort_month, months_since, customers, revenue over live orders of existing shoppers.
+
+    A customer's cohort is the month of their first order.  Orders are reduced to
+    one row per customer and month first, so the window over a customer holds
+    no more rows than months.
+    """
+    month = F.trunc("order_date", "month")
+    per_month = (active_rows(store.purchase).groupBy("customer_id", month.alias("month"))
+                 .agg(F.sum("total_price").alias("spent"))
+                 .join(store.shopper.select("customer_id"), "customer_id", "left_semi"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return (per_month.withColumn("cohort_month", cohort)
+            .groupBy("cohort_month", since.alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("spent").cast("decimal(20,2)").alias("revenue"))
+            .orderBy("cohort_month", "months_since"))
+
+
 REPORTS = {
     "sales_by_department": sales_by_department,
     "popular_products": popular_products,
     "customer_orders": customer_orders,
+    "customer_retention": customer_retention,
 }
 
 
@@ -151,6 +172,11 @@ def customer_orders_report(spark: SparkSession, store_dir: str) -> DataFrame:
     return generate_report(spark, store_dir, "customer_orders")[0]
 
 
+def customer_retention_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Monthly cohorts and their later orders, exported as one file customer_retention_<timestamp>.csv."""
+    return generate_report(spark, store_dir, "customer_retention", single_file=True)[0]
+
+
 def generate_default_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """The report entry point with its default choice, the department sales report."""
     return generate_report(spark, store_dir, "sales_by_department")[0]
@@ -168,3 +194,12 @@ JOIN department d ON c.department_id = d.department_id
 WHERE NOT p.is_deleted
 GROUP BY lower(strip_accents(replace(d.department_name, '’', '''')))
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT customer_id, date_trunc('month', order_date) AS m, total_price FROM purchase
+           WHERE NOT is_deleted AND customer_id IN (SELECT customer_id FROM shopper)),
+c AS (SELECT customer_id, min(m) AS cohort FROM o GROUP BY customer_id)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, m) AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS customers, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN c USING (customer_id) GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -2,9 +2,8 @@
 
 The store keeps seven tables.  Every key is a 64-bit integer, money is
 DECIMAL(10,2) and never floating point, and only ``product.description`` may
-be NULL.  The three batch tables (product edits, sign-ups and order
-submissions) arrive as typed-in text and are validated before they touch the
-store.
+be NULL.  Product edits, sign-ups and order submissions arrive as typed-in text
+and are validated before they touch the store; changes to orders arrive as a log.
 """
 
 from __future__ import annotations
@@ -45,7 +44,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
 # One line of an order submission.
 REQUEST_LINE = _struct(("product_id", ID), ("quantity", INT), ("unit_price", MONEY))
 
-# Raw batches: product edits as typed, account sign-ups and order submissions.
+# Raw batches: product edits as typed, account sign-ups, order submissions and the log of order changes.
 BATCH_SCHEMAS: dict[str, T.StructType] = {
     "product_change": _struct(("seq", ID), ("action", TEXT), ("product_id", ID),
                               ("product_name", TEXT), ("description", TEXT), ("price", TEXT),
@@ -55,6 +54,8 @@ BATCH_SCHEMAS: dict[str, T.StructType] = {
     "order_request": _struct(("order_ref", ID), ("seq", ID), ("customer_id", ID), ("order_date", TIME),
                              ("total_price", MONEY), ("submitted_at", TIME),
                              ("lines", T.ArrayType(REQUEST_LINE, True))),
+    "order_change": _struct(("seq", ID), ("order_id", ID), ("action", TEXT), ("order_item_id", ID),
+                            ("old_quantity", INT), ("new_quantity", INT), ("changed_at", TIME)),
 }
 
 ALL_SCHEMAS = {**STORE_SCHEMAS, **BATCH_SCHEMAS}

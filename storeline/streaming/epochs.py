@@ -43,7 +43,11 @@ class EpochLog:
         return commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
 
     def is_committed(self, epoch: int) -> bool:
-        return not self.committed().where(F.col("epoch") == epoch).isEmpty()
+        """Whether a marker of ``epoch`` exists; looks at that epoch's folder only."""
+        try:
+            return not self.spark.read.schema("tables STRING").json(f"{self.root}/_commits/epoch={epoch}/*").isEmpty()
+        except AnalysisException:
+            return False
 
     def write(self, epoch: int, tables: dict[str, DataFrame]) -> bool:
         """Write one batch's tables, then its marker; False when the epoch was already committed."""
@@ -69,9 +73,13 @@ class EpochLog:
         return rows.join(self.committed(), ["epoch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, name: str, schema: T.StructType) -> DataFrame | None:
-        """Rows of ``name`` from the newest committed epoch that wrote it, or None."""
-        rows = self.read(name, schema)
-        newest = rows.agg(F.max("epoch")).first()[0]
+        """Rows of ``name`` from the newest committed epoch that wrote it, or None; reads no other epoch's rows."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        newest = (commits.where(F.array_contains(F.split("tables", ","), name))
+                  .orderBy(F.desc("epoch"), "attempt").first())
         if newest is None:
             return None
-        return rows.where(F.col("epoch") == newest).drop("epoch")
+        return self.spark.read.schema(schema).parquet(
+            f"{self.root}/{name}/epoch={newest.epoch}/attempt={newest.attempt}")

@@ -13,6 +13,7 @@ a restart give the same final result with nothing counted twice.
 * Requests per hour: event-time watermark of six hours on submitted_at,
   de-duplication of re-delivered copies within the watermark, and windowed
   counts per (hour, order_ref) in update mode.
+* Early cancellations: a join of two streams within a day, with watermarks.
 * Order placement, account registration and product changes re-run the
   batch job on each micro-batch against the state committed so far (order
   references seen, e-mails accepted, current catalog), which the log keeps.
@@ -39,6 +40,10 @@ from storeline.sources.store import read_table
 from storeline.streaming.epochs import EpochLog
 
 
+# Most files that one micro-batch takes: a backlog is worked off in few large batches.
+FILES_PER_BATCH = 200
+
+
 def _stream(spark: SparkSession, name: str, source: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(ALL_SCHEMAS[name])
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
@@ -63,7 +68,7 @@ DEPARTMENT_TOTALS = _schema([("department_id", T.LongType()), ("total_sales", T.
 
 
 def sales_by_department_stream(spark: SparkSession, store_dir: str, source: str, out_dir: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep department sales current while order lines stream in; returns the latest totals."""
     log = EpochLog(spark, f"{out_dir}/log")
     mapping = active_product_departments(read_table(spark, store_dir, "product"),
@@ -94,7 +99,7 @@ HOURLY = _schema([("window_start", T.TimestampNTZType()), ("order_ref", T.LongTy
 
 
 def order_requests_per_hour_stream(spark: SparkSession, source: str, out_dir: str,
-                                   files_per_batch: int = 1, lateness: str = "6 hours") -> DataFrame:
+                                   files_per_batch: int = FILES_PER_BATCH, lateness: str = "6 hours") -> DataFrame:
     """Submissions per hour of submitted_at, counting rows up to ``lateness`` late."""
     log = EpochLog(spark, f"{out_dir}/log")
     requests = (_stream(spark, "order_request", source, files_per_batch)
@@ -125,13 +130,13 @@ PLACED = _schema([("order_id", T.LongType()), ("order_ref", T.LongType()), ("seq
                   ("total_price", T.DecimalType(10, 2)), ("line_count", T.IntegerType())])
 PLACED_LINES = _schema([("order_item_id", T.LongType()), ("order_id", T.LongType()), ("product_id", T.LongType()),
                         ("quantity", T.IntegerType()), ("unit_price", T.DecimalType(10, 2))])
-SEEN_REFS = _schema([("order_ref", T.LongType())])
+SEEN_REFS = _schema([("order_ref", T.LongType()), ("seq", T.LongType())])
 ID_MAXIMA = _schema([("order_id", T.LongType()), ("order_item_id", T.LongType())])
 REJECTED_ORDERS = _schema([("seq", T.LongType()), ("order_ref", T.LongType()), ("reason", T.StringType())])
 
 
 def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Place submissions as they arrive, all or nothing each; returns every placed header."""
     log = EpochLog(spark, f"{out_dir}/log")
     shopper = read_table(spark, store_dir, "shopper")
@@ -150,7 +155,9 @@ def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_di
         # Parquet statistics skip every earlier batch whose references lie
         # outside this batch's range, instead of re-reading all history.
         seen = (log.read("seen_refs", SEEN_REFS)
-                .where(F.col("order_ref").between(bounds[0], bounds[1])).select("order_ref"))
+                .where(F.col("order_ref").between(bounds[0], bounds[1])).select("order_ref", "seq"))
+        # Copies of a submission judged before are no retries: they are dropped without a trace.
+        batch = batch.dropDuplicates(["seq"]).join(seen.select("seq"), "seq", "left_anti")
         latest = log.latest("ids", ID_MAXIMA)
         top = latest.first() if latest is not None else None
         order_base = top.order_id if top else start_order
@@ -167,7 +174,7 @@ def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_di
         log.write(epoch, {
             "placed": headers,
             "lines": lines,
-            "seen_refs": fresh.select("order_ref").distinct().sortWithinPartitions("order_ref"),
+            "seen_refs": batch.select("order_ref", "seq").sortWithinPartitions("order_ref"),
             "ids": maxima,
             "quarantine": result.rejected.unionByName(repeated),
         })
@@ -182,6 +189,44 @@ def placed_orders_result(spark: SparkSession, out_dir: str) -> DataFrame:
         "seq", "order_id", "order_ref", "customer_id", "order_date", "total_price", "line_count")
 
 
+# Early cancellations -------------------------------------------------------
+
+CANCELLED = _schema([("seq", T.LongType()), ("order_id", T.LongType()), ("customer_id", T.LongType()),
+                     ("order_date", T.TimestampNTZType()), ("total_price", T.DecimalType(10, 2)),
+                     ("deleted_at", T.TimestampNTZType())])
+
+
+def early_cancellations_stream(spark: SparkSession, orders: str, changes: str, out_dir: str,
+                               files_per_batch: int = FILES_PER_BATCH, orders_late: str = "22 days",
+                               changes_late: str = "2 days") -> DataFrame:
+    """Orders deleted within 24 hours of being placed, from a stream of orders and one of their changes.
+
+    Either side of a match may come first: unmatched rows wait in the checkpointed
+    state until the watermarks rule out a partner.  Orders may be back-dated by
+    less than ``orders_late`` and changes logged late by less than ``changes_late``.
+    """
+    log = EpochLog(spark, f"{out_dir}/log")
+    placed = (_stream(spark, "purchase", orders, files_per_batch)
+              .select("order_id", "customer_id", "total_price", F.col("order_date").cast("timestamp").alias("placed_at"))
+              .withWatermark("placed_at", orders_late))
+    deletes = (_stream(spark, "order_change", changes, files_per_batch).where("action = 'delete'")
+               .select("seq", F.col("order_id").alias("_order_id"), F.col("changed_at").cast("timestamp").alias("gone_at"))
+               .withWatermark("gone_at", changes_late))
+    early = placed.join(deletes, F.expr(
+        "order_id = _order_id AND gone_at >= placed_at AND gone_at <= placed_at + INTERVAL 24 HOURS"))
+    rows = early.select("seq", "order_id", "customer_id", F.col("placed_at").cast("timestamp_ntz").alias("order_date"),
+                        "total_price", F.col("gone_at").cast("timestamp_ntz").alias("deleted_at"))
+    _run(rows.writeStream.outputMode("append")
+         .foreachBatch(lambda df, epoch: log.write(epoch, {"cancelled": df})), out_dir)
+    return early_cancellations_result(spark, out_dir)
+
+
+def early_cancellations_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every early cancellation found so far; later copies of a change count once."""
+    return (EpochLog(spark, f"{out_dir}/log").read("cancelled", CANCELLED)
+            .select(*CANCELLED.fieldNames()).dropDuplicates(["seq"]))
+
+
 # Account registration ------------------------------------------------------
 
 ACCEPTED_ACCOUNTS = _schema([("seq", T.LongType()), ("account_type", T.StringType()),
@@ -192,7 +237,7 @@ REJECTED_ACCOUNTS = _schema([("seq", T.LongType()), ("email", T.StringType()), (
 
 
 def register_accounts_stream(spark: SparkSession, store_dir: str, source: str, out_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Register customer and employee sign-ups as they arrive; returns every accepted request."""
     log = EpochLog(spark, f"{out_dir}/log")
     shopper = read_table(spark, store_dir, "shopper")
@@ -240,7 +285,7 @@ PRODUCT_ID_MAX = _schema([("product_id", T.LongType())])
 
 
 def product_changes_stream(spark: SparkSession, store_dir: str, source: str, out_dir: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge the product change feed into the catalog batch by batch; returns the latest catalog.
 
     Each batch writes only the products it touched (their new state, added
@@ -303,6 +348,11 @@ def order_requests_per_hour_stream_query(spark: SparkSession, store_dir: str) ->
                                           new_work_dir(spark, "order_requests_per_hour_stream"))
 
 
+def early_cancellations_stream_query(spark: SparkSession, store_dir: str) -> DataFrame:
+    return early_cancellations_stream(spark, _feed(store_dir, "purchase"), _feed(store_dir, "order_change"),
+                                      new_work_dir(spark, "early_cancellations_stream"))
+
+
 def place_orders_stream_query(spark: SparkSession, store_dir: str) -> DataFrame:
     return place_orders_stream(spark, store_dir, _feed(store_dir, "order_request"),
                                new_work_dir(spark, "place_orders_stream"))
@@ -324,3 +374,9 @@ SELECT date_trunc('hour', submitted_at) AS window_start, count(DISTINCT seq) AS
        count(DISTINCT order_ref) AS order_refs
 FROM order_request GROUP BY 1
 """
+
+EARLY_CANCELLATIONS_SQL = """
+SELECT DISTINCT c.seq, c.order_id, p.customer_id, p.order_date, p.total_price, c.changed_at AS deleted_at
+FROM order_change c JOIN purchase p USING (order_id)
+WHERE c.action = 'delete' AND c.changed_at BETWEEN p.order_date AND p.order_date + INTERVAL 24 HOURS
+"""

@@ -50,7 +50,7 @@ def test_requests_per_hour_matches_sql(spark, small_dir, scratch):
     paths = land_in_parts(spark, small_dir, "order_request", "seq", 4, f"{scratch}/parts")
     out = f"{scratch}/out"
     result = _stream_in_two_runs(
-        lambda src: jobs.order_requests_per_hour_stream(spark, src, out), spark, paths, f"{scratch}/landing")
+        lambda src: jobs.order_requests_per_hour_stream(spark, src, out, files_per_batch=1), spark, paths, f"{scratch}/landing")
     assert_same_rows(result, duck_for(small_dir), jobs.ORDER_REQUESTS_PER_HOUR_SQL)
 
 
@@ -58,7 +58,7 @@ def test_place_orders_stream_places_what_the_batch_job_places(spark, small_dir,
     paths = land_in_parts(spark, small_dir, "order_request", "seq", 4, f"{scratch}/parts")
     out = f"{scratch}/out"
     result = _stream_in_two_runs(
-        lambda src: jobs.place_orders_stream(spark, small_dir, src, out), spark, paths, f"{scratch}/landing")
+        lambda src: jobs.place_orders_stream(spark, small_dir, src, out, files_per_batch=1), spark, paths, f"{scratch}/landing")
     tables = [read_table(spark, small_dir, t) for t in ("order_request", "shopper", "product", "purchase",
                                                         "order_line")]
     batch = placing.place_orders(*tables).headers
@@ -73,7 +73,7 @@ def test_register_accounts_stream_matches_batch(spark, small_dir, scratch):
     paths = land_in_parts(spark, small_dir, "signup", "seq", 4, f"{scratch}/parts")
     out = f"{scratch}/out"
     result = _stream_in_two_runs(
-        lambda src: jobs.register_accounts_stream(spark, small_dir, src, out), spark, paths, f"{scratch}/landing")
+        lambda src: jobs.register_accounts_stream(spark, small_dir, src, out, files_per_batch=1), spark, paths, f"{scratch}/landing")
     signup = read_table(spark, small_dir, "signup")
     want = {r.seq for r in registration.register_customers(signup, read_table(spark, small_dir, "shopper"))
             .accepted.collect()}
@@ -87,7 +87,7 @@ def test_product_changes_stream_matches_batch(spark, small_dir, scratch):
     paths = land_in_parts(spark, small_dir, "product_change", "seq", 4, f"{scratch}/parts")
     out = f"{scratch}/out"
     result = _stream_in_two_runs(
-        lambda src: jobs.product_changes_stream(spark, small_dir, src, out), spark, paths, f"{scratch}/landing")
+        lambda src: jobs.product_changes_stream(spark, small_dir, src, out, files_per_batch=1), spark, paths, f"{scratch}/landing")
     batch = product_changes.apply_product_changes(*[read_table(spark, small_dir, t)
                                                     for t in ("product", "product_change", "category")])
     original = result.where("source_seq IS NULL").drop("source_seq")
