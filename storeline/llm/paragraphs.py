@@ -1,4 +1,4 @@
-"""Passages that repeat across documents: paragraph MinHash with exact verification.
+"""Passages that repeat across documents: paragraph MinHash with exact verification, then equal runs of words.
 
 Paragraphs (lines) of at least ``MIN_WORDS`` words get a MinHash signature of
 their word shingles.  Bands of the signature are buckets: paragraphs alike in
@@ -8,6 +8,9 @@ component the first occurrence stays.
 
 Equal paragraphs are folded together before the search, so a passage that
 stands in a third of all documents is one item of it.
+
+A passage may also stand inside a longer line or run over several short ones.
+Those are found as equal runs of words, whatever the lines (see runs).
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.buckets import bucket_tasks, distinct_buckets, group_labels
+from storeline.llm.runs import id_or_none, shared_runs
 from storeline.llm.tables import read_corpus
 from storeline.operators.components import connected_components
 from storeline.operators.sizes import broadcast_if_small, stored
@@ -129,12 +133,16 @@ def jaccard_labels(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Every occurrence of a passage that repeats across documents.
 
-    ``docs`` holds doc_id and text.  One row per occurrence: doc_id, paragraph
-    (line number from 0), start and n_chars (its place in the text), component_id
-    and kept, which is true for the occurrence with the smallest doc_id and
-    paragraph.  Letter case and white space don't matter.  A passage that repeats
-    within one document alone is left out, as are null and short texts.  Rows
-    without an id share one, so they are one document.
+    ``docs`` holds doc_id and text.  A passage is a line of ``min_words`` words or
+    more that is alike in another document, or a run of as many equal words
+    wherever it stands.  One row per occurrence: doc_id, paragraph (number from 0
+    of its line, or of its first one), start and n_chars (its place in the text),
+    component_id and kept, which is true for one occurrence: a whole line before
+    a run, then the smallest doc_id and place.  Passages may overlap; without the
+    text of all rows that are not kept, each still stands somewhere.  Letter case
+    and white space don't matter.  A passage that repeats within one document
+    alone is left out, as are null and short texts.  Rows without an id share
+    one, so they are one document.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "paragraphs")
@@ -165,11 +173,27 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     located = (places.drop("bands").join(broadcast_if_small(groups), "item", "left")
                .withColumn("component_id", F.coalesce("component", "item")))
     place = F.struct("doc_id", "paragraph")
-    repeats = stored(located.groupBy("component_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeats = stored(located.groupBy("component_id")
+                     .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min_by("item", place).alias("stays"))
                      .where(~F.col("first.doc_id").eqNullSafe(F.col("last.doc_id")))
-                     .select("component_id", "first"), f"{work}/repeats")
-    return (located.join(broadcast_if_small(repeats), "component_id")
-            .select("doc_id", "paragraph", "start", "n_chars", "component_id", (place == F.col("first")).alias("kept")))
+                     .select("component_id", "first", "stays"), f"{work}/repeats")
+    lines = stored(located.join(broadcast_if_small(repeats), "component_id")
+                   .select("doc_id", "paragraph", "start", "n_chars", "item", "component_id",
+                           (place == F.col("first")).alias("kept"), (F.col("item") == F.col("stays")).alias("equal")),
+                   f"{work}/lines")
+
+    runs = stored(shared_runs(docs, lines, min_words, f"{work}/runs"), f"{work}/shared")
+    longer = stored(runs.where("line >= 0").groupBy(id_or_none("doc").alias("_id"), F.col("line").alias("_line"), "component_id")
+                    .agg(F.min("start").alias("from"), F.max("end").alias("to")), f"{work}/longer")
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("paragraph") == F.col("_line"))
+            & (lines["component_id"] == longer["component_id"]))
+    start, end = F.least("start", "from"), F.greatest(F.col("start") + F.col("n_chars"), "to")
+    return (lines.join(broadcast_if_small(longer), same, "left")
+            .select("doc_id", "paragraph", start.alias("start"), (end - start).alias("n_chars"), lines["component_id"], "kept")
+            .unionByName(runs.where("line < 0")
+                         .select(id_or_none("doc").alias("doc_id"), F.col("paragraph").cast("long"),
+                                 F.col("start").cast("long"), (F.col("end") - F.col("start")).cast("long").alias("n_chars"),
+                                 "component_id", "kept")))
 
 
 def repeated_paragraphs_query(spark: SparkSession, sf_dir: str) -> DataFrame:

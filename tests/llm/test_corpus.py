@@ -154,6 +154,23 @@ def test_repeated_passages(spark, docs, empty):
     assert paragraphs.repeated_paragraphs(empty).count() == 0
 
 
+def test_passages_inside_longer_lines_and_over_short_ones(spark):
+    pick = random.Random(8)
+
+    def prose(n):
+        return ["".join(pick.choices("abcdefghij", k=7)) for _ in range(n)]
+    inside, broken, whole = prose(50), prose(155), prose(80)
+    texts = {1: " ".join(prose(300) + inside + prose(200)), 2: " ".join(prose(90) + inside + prose(400)),
+             3: "\n".join(" ".join(broken[i:i + 14]) for i in range(0, 155, 14)), 4: "short\n" + "\n".join(broken),
+             5: " ".join(prose(100) + whole + prose(100)), 6: " ".join(whole), 7: " ".join(whole),
+             8: " ".join(prose(60) + inside[:49] + prose(60))}
+    got = paragraphs.repeated_paragraphs(_docs(spark, [(i, t, "en", "s") for i, t in texts.items()])).collect()
+    found = {(r.doc_id, r.kept): texts[r.doc_id][r.start:r.start + r.n_chars].split() for r in got}
+    assert found == {(1, True): inside, (2, False): inside, (3, True): broken, (4, False): broken,
+                     (5, False): whole, (6, True): whole, (7, False): whole}
+    assert len(got) == 7 and len({r.component_id for r in got}) == 3
+
+
 def test_text_counts():
     text = "a b c a b c\n x | y\n x | y\n\n \n" + "q " * 3 + "&&"
     assert outliers.text_counts(text) == (16, 17, 4, 1, 12)
