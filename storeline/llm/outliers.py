@@ -138,14 +138,16 @@ def robust_distances(rows: DataFrame, parts: int, least_spread: list[float], wor
     def measured(fit: DataFrame) -> DataFrame:
         return rows.join(broadcast_if_small(fit), "pool").withColumn("distance", _distance(parts)).drop("centre", "inverse")
 
-    # The first core: rows within the middle of their pool in every part at once.
+    # The first core: rows within the middle of their pool in all parts but one, or all rows of a pool without such a row.
     ends = [F.percentile_approx(f"x{i}", [0.05, 0.5, 0.95], 1000).alias(f"q{i}") for i in range(parts)]
     quantiles = stored(rows.groupBy("pool").agg(*ends), f"{work}/quantiles")
     near = [F.abs(F.col(f"x{i}") - F.col(f"q{i}")[1])
             <= F.greatest(F.col(f"q{i}")[2] - F.col(f"q{i}")[1], F.col(f"q{i}")[1] - F.col(f"q{i}")[0],
                           F.lit(least_spread[i])) / 2 for i in range(parts)]
     within = sum(n.cast("int") for n in near) >= parts - 1
-    fit = fitted(rows.join(broadcast_if_small(quantiles), "pool").where(within), "start")
+    near_middle = rows.join(broadcast_if_small(quantiles), "pool").withColumn("within", within)
+    cores = stored(near_middle.groupBy("pool").agg(F.max("within").alias("has_core")), f"{work}/cores")
+    fit = fitted(near_middle.join(broadcast_if_small(cores), "pool").where("within OR NOT has_core"), "start")
     for step in range(steps):
         far = measured(fit)
         cuts = stored(far.groupBy("pool").agg(F.percentile_approx("distance", core_share, 1000).alias("cut")),

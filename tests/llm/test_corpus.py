@@ -188,6 +188,18 @@ def test_outliers_are_rejected_and_clean_rows_kept(spark, empty):
     assert outliers.judge_documents(empty).count() == 0
 
 
+def test_small_pools_lose_no_document(spark):
+    pick = random.Random(4)
+
+    def prose(n, letters):
+        return ["".join(pick.choices("abcdefghijklmnop", k=letters[i % len(letters)])) for i in range(n)]
+    window = prose(3, [5])
+    other = prose(193, [5])
+    texts = [" ".join(prose(600, [5, 6])), " ".join([*window, *other[:90], "%", *window, *other[90:]])]
+    got = outliers.judge_documents(_docs(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id for r in got if r.distance is not None and r.kept is not None} == {0, 1}
+
+
 def test_languages(spark, docs, empty):
     en, de = "the house and the garden are there with them ", "das haus und der garten sind dort bei ihnen "
     rows = [(i, (en if i % 2 else de) * (1 + i % 4), "en" if i % 2 else "de", "s") for i in range(40)]
