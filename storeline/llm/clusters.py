@@ -23,7 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.tables import read_corpus
@@ -66,14 +66,12 @@ def measured(rows: DataFrame, centroids: np.ndarray, drift: np.ndarray) -> DataF
             .sortWithinPartitions("cluster", "key"))
 
 
-def _key_in(low: np.ndarray | None, high: np.ndarray | None) -> Column:
-    """Whether a row's key lies above its cluster's entry of ``low`` and not above that of ``high``."""
-    def of(cluster: int) -> Column:
-        found = F.col("cluster") == cluster
-        if low is not None:
-            found &= F.col("key") > float(low[cluster])
-        return found if high is None else found & (F.col("key") <= float(high[cluster]))
-    return reduce(lambda a, b: a | b, map(of, range(len(low if low is not None else high))))
+def _key_in(low: np.ndarray | None, high: np.ndarray | None) -> str:
+    """The condition that a row's key lies above its cluster's entry of ``low`` and not above that of ``high``."""
+    def of(cluster: int) -> str:
+        above = "" if low is None else f" AND key > {float(low[cluster])!r}D"
+        return f"cluster = {cluster}{above}" + ("" if high is None else f" AND key <= {float(high[cluster])!r}D")
+    return " OR ".join(map(of, range(len(high if low is None else low))))
 
 
 def _moves(filed: DataFrame, clusters: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

@@ -104,11 +104,18 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], snapshot_d
     :func:`read_snapshot`, which refuses a snapshot without the marker, so a
     failure half-way leaves nothing that looks complete.
     """
-    folders = []
-    for name, df in tables.items():
-        before = _table_folders(spark, base_dir, name) if base_dir else []
-        folders += [(name, folder) for folder in [*before, write_table(df, table_path(snapshot_dir, name))]]
-    marker = spark.createDataFrame(folders, _MARKER_SCHEMA)
+    before = store_folders(spark, base_dir) if base_dir else {}
+    folders = {name: [*before.get(name, []), write_table(df, table_path(snapshot_dir, name))] for name, df in tables.items()}
+    return commit_snapshot(spark, folders, snapshot_dir)
+
+
+def commit_snapshot(spark: SparkSession, folders: dict[str, list[str]], snapshot_dir: str) -> str:
+    """Make a snapshot visible whose tables are complete: each table's rows lie in the folders named here.
+
+    Folders of an earlier store can be named again, so rows that stay are not copied.
+    """
+    marker = spark.createDataFrame([(name, folder) for name, those in folders.items() for folder in those],
+                                   _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(f"{snapshot_dir.rstrip('/')}/{COMMIT_MARKER}")
     return snapshot_dir
 
@@ -121,12 +128,12 @@ def snapshot_folders(spark: SparkSession, snapshot_dir: str) -> dict[str, list[s
     return folders
 
 
-def _table_folders(spark: SparkSession, store_dir: str, name: str) -> list[str]:
-    """The folders of one table in a snapshot, or in a plain store, which has no marker."""
+def store_folders(spark: SparkSession, store_dir: str) -> dict[str, list[str]]:
+    """The folders of every table in a snapshot, or in a plain store, which has no marker."""
     try:
-        return snapshot_folders(spark, store_dir).get(name, [])
+        return snapshot_folders(spark, store_dir)
     except AnalysisException:
-        return [table_path(store_dir, name)]
+        return {name: [table_path(store_dir, name)] for name in STORE_SCHEMAS}
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
@@ -135,3 +142,11 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str, name: str) -> DataFram
     if name not in folders:
         raise FileNotFoundError(f"{name} is not part of the committed snapshot {snapshot_dir}")
     return spark.read.schema(ALL_SCHEMAS[name]).parquet(*folders[name])
+
+
+def read_folders(spark: SparkSession, folders: dict[str, list[str]]) -> Store:
+    """The store whose tables lie in ``folders``, as :func:`store_folders` gives them."""
+    missing = sorted(set(STORE_SCHEMAS) - set(folders))
+    if missing:
+        raise FileNotFoundError(f"{missing} are not part of the store")
+    return Store(**{name: spark.read.schema(schema).parquet(*folders[name]) for name, schema in STORE_SCHEMAS.items()})
