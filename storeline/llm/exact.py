@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.tables import read_corpus, without_ids
+from storeline.llm.tables import ROW, numbered, read_corpus, row_number_of, without_rows
 from storeline.operators.sizes import broadcast_if_small, stored
 from storeline.session import new_work_dir
 
@@ -61,19 +61,13 @@ def repeated_fingerprints(rows: DataFrame, quotient_bits: int) -> DataFrame:
     return filters.groupBy("slot").applyInPandas(merge, "fingerprint long, copies long")
 
 
-def exact_duplicates(docs: DataFrame, slot_items: int = SLOT_ITEMS) -> DataFrame:
-    """doc_id, keep_id, group_size, kept and text_sha256 for every row of ``docs`` (doc_id, text).
-
-    Texts are equal when identical without ASCII white space; null counts as
-    empty.  Of equal texts the row with the most code points in the original
-    text stays, then the one with the smallest doc_id.  Rows that repeat an id
-    and a text are kept or dropped together, as are rows without an id.
-    """
-    spark = docs.sparkSession
-    work = new_work_dir(spark, "exact")
+def _judged(docs: DataFrame, slot_items: int) -> DataFrame:
+    """The columns of :func:`exact_duplicates` and the number of each row."""
+    work = new_work_dir(docs.sparkSession, "exact")
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = stored(docs.select("doc_id", normalised(F.col("text")).alias("norm"), F.char_length(text).alias("points"))
-                  .select("doc_id", "points", F.xxhash64("norm").alias("fingerprint"),
+    rows = stored(docs.select(row_number_of(docs), "doc_id", normalised(F.col("text")).alias("norm"),
+                              F.char_length(text).alias("points"))
+                  .select(ROW, "doc_id", "points", F.xxhash64("norm").alias("fingerprint"),
                           F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256")), f"{work}/rows")
     quotient_bits = max(6, math.ceil(math.log2(max(1, rows.count()) / slot_items)))
     repeated = stored(repeated_fingerprints(rows, quotient_bits), f"{work}/repeated")
@@ -83,21 +77,37 @@ def exact_duplicates(docs: DataFrame, slot_items: int = SLOT_ITEMS) -> DataFrame
     best = F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id")))
     classes = stored(suspects.groupBy("norm").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
                      .where("group_size > 1")
-                     .select(F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256"),
+                     .select(F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256"), "best.points",
                              (-F.col("best.minus_id")).alias("keep_id"), "group_size"), f"{work}/classes")
-    joined = rows.join(broadcast_if_small(classes), "text_sha256", "left")
+    # The row that stays may have been delivered twice; its first copy stays then.
+    stays = stored(rows.join(broadcast_if_small(classes.select("text_sha256", "points", "keep_id")),
+                             ["text_sha256", "points"]).where("doc_id <=> keep_id")
+                   .groupBy("text_sha256").agg(F.min(ROW).alias("_stays")), f"{work}/stays")
+    joined = (rows.drop("points").join(broadcast_if_small(classes.drop("points")), "text_sha256", "left")
+              .join(broadcast_if_small(stays), "text_sha256", "left"))
     alone = F.col("group_size").isNull()
     return joined.select(
-        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (alone | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
+        ROW, "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), (alone | (F.col(ROW) == F.col("_stays"))).alias("kept"),
+        "text_sha256")
+
+
+def exact_duplicates(docs: DataFrame, slot_items: int = SLOT_ITEMS) -> DataFrame:
+    """doc_id, keep_id, group_size, kept and text_sha256 for every row of ``docs`` (doc_id, text).
+
+    Texts are equal when identical without ASCII white space; null counts as
+    empty.  Of equal texts the row with the most code points in the original
+    text stays, then the one with the smallest doc_id, rows without an id last.
+    Exactly one row of a group is kept, also when it was delivered twice.
+    """
+    return _judged(docs, slot_items).drop(ROW)
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    dropped = stored(exact_duplicates(docs).where("NOT kept").select("doc_id"),
-                     new_work_dir(docs.sparkSession, "exact-dropped"))
-    return without_ids(docs, dropped)
+    """``docs`` with one row of each group of equal texts.  Rows that share an id but not a text are judged apart."""
+    work = new_work_dir(docs.sparkSession, "exact-stage")
+    rows = numbered(docs, f"{work}/docs")
+    return without_rows(rows, stored(_judged(rows, SLOT_ITEMS).where("NOT kept").select(ROW), f"{work}/dropped"))
 
 
 def exact_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 A page is cut into flat blocks of text at every tag that is not inline.  A
 block is described by its number of words and its link density, those of the
 blocks before and after it, and whether it stands in an article or in a part
-that pages use for something else (menus, adverts, comments).  A decision tree
-trained on the labelled blocks of :mod:`storeline.llm.html_examples` decides
-which blocks are main text.
+that its page names as something else (a menu, an advert, comments).  A decision
+tree trained on the labelled blocks of :mod:`storeline.llm.html_examples`
+decides which blocks are main text.  Where a page names no parts, a short block
+counts by its neighbours: a heading stands before prose, a menu item among links.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,23 +40,40 @@ CONTAINERS = {"article", "aside", "body", "button", "dialog", "div", "fieldset",
               "menu", "nav", "ol", "section", "table", "ul"}
 MAIN = {"article", "main"}
 OTHER = {"aside", "button", "dialog", "fieldset", "footer", "form", "menu", "nav"}
-# Words in a class, id or role that mark a part beside the main text.
-OTHER_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "consent", "cookie", "cookies", "footer", "login", "menu", "modal", "nav", "navbar",
-               "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sidebar", "signup",
-               "social", "sponsor", "sponsored", "subscribe"}
+# Names of parts beside the main text, in a class, id or role; a header inside an article belongs to it.
+OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+               "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "login", "menu", "modal", "nav",
+               "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share",
+               "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar"}
+HEADER_NAMES = {"header", "masthead"}
+# What may follow such a name ("comment-list"), and words before it that say a page has no such part, or has it elsewhere.
+LAYOUT_WORDS = {"area", "bar", "block", "body", "bottom", "box", "container", "content", "form", "inner", "item", "items", "left",
+                "link", "links", "list", "main", "panel", "right", "section", "slot", "text", "thread", "top", "unit", "widget",
+                "wrap", "wrapper"}
+ABSENT_WORDS = {"after", "before", "has", "hide", "no", "non", "not", "with", "without"}
+_CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 Block = tuple[str, int, float, int, int]
 
 
+@lru_cache(maxsize=4096)
+def names_other_part(name: str, in_main: bool) -> bool:
+    """Whether a class, id or role names a part beside the main text, as "cookie-notice" does but "no-sidebar" doesn't."""
+    words = [w for w in re.split(r"[\W_]+", _CAMEL.sub("-", name).lower()) if w]
+    other = OTHER_NAMES if in_main else OTHER_NAMES | HEADER_NAMES
+    while len(words) > 1 and words[-1] in LAYOUT_WORDS:
+        words.pop()
+    return bool(words) and words[-1] in other and not ABSENT_WORDS.intersection(words)
+
+
 def _kind(name: str, attributes: str, in_main: bool) -> int:
     """1 for a container of main text, -1 for one beside it, else 0."""
+    if name in MAIN or name == "body":
+        return int(name in MAIN)
     if name in OTHER or name == "header" and not in_main:
         return -1
-    marks = " ".join(a or b or c for a, b, c in _MARK.findall(attributes)).lower()
-    if OTHER_WORDS.intersection(re.split(r"[\W_]+", marks)):
-        return -1
-    return int(name in MAIN)
+    marks = " ".join(a or b or c for a, b, c in _MARK.findall(attributes)).split()
+    return -any(names_other_part(mark, in_main) for mark in marks)
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -66,6 +85,7 @@ def text_blocks(page: str | None) -> list[Block]:
     page = page or ""
     blocks: list[Block] = []
     open_parts: list[tuple[str, int]] = []
+    still_open, kinds = Counter(), Counter()
     texts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -73,8 +93,7 @@ def text_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            kinds = [k for _, k in open_parts if k]
-            blocks.append((text, text.count(" ") + 1, min(1.0, linked / len(text)), int(1 in kinds), int(-1 in kinds)))
+            blocks.append((text, text.count(" ") + 1, min(1.0, linked / len(text)), int(kinds[1] > 0), int(kinds[-1] > 0)))
         texts.clear()
         linked = 0
 
@@ -100,13 +119,17 @@ def text_blocks(page: str | None) -> list[Block]:
             end = re.compile(rf"</{name}(?![\w-])[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name in CONTAINERS and closes:
-            for i in range(len(open_parts) - 1, -1, -1):
-                if open_parts[i][0] == name:
-                    del open_parts[i:]
-                    break
+            closed = None
+            while still_open[name] and closed != name:
+                closed, kind = open_parts.pop()
+                still_open[closed] -= 1
+                kinds[kind] -= 1
         elif name in CONTAINERS:
             in_link = False
-            open_parts.append((name, _kind(name, tag["attributes"], any(k == 1 for _, k in open_parts))))
+            kind = _kind(name, tag["attributes"], kinds[1] > 0)
+            open_parts.append((name, kind))
+            still_open[name] += 1
+            kinds[kind] += 1
     close_block()
     return blocks
 
@@ -148,14 +171,17 @@ def tree_shares(tree: tuple | float, rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def labelled_blocks(page: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the blocks of an example page, each of which begins with its label as a word of its own."""
+    blocks = text_blocks(page)
+    return (block_features([(text[2:], words - 1, *rest) for text, words, *rest in blocks]),
+            np.array([text.startswith("+") for text, *_ in blocks], dtype=float))
+
+
 @lru_cache(maxsize=1)
 def trained_tree() -> tuple | float:
-    rows, labels = [], []
-    for page in EXAMPLE_PAGES:
-        blocks = text_blocks(page)
-        rows.append(block_features(blocks))
-        labels += [b[0].startswith("+") for b in blocks]
-    return grow_tree(np.vstack(rows), np.array(labels, dtype=float))
+    rows, labels = zip(*map(labelled_blocks, EXAMPLE_PAGES))
+    return grow_tree(np.vstack(rows), np.concatenate(labels))
 
 
 def main_text(page: str | None, tree: tuple | float) -> str:

@@ -42,8 +42,12 @@ _WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _lower(run: str) -> str:
-    """Lower case, but for words with a capital sigma, whose lower case depends on its place."""
-    return run if "\u03a3" in run else run.lower()
+    """Lower case, but for words with a capital sigma, whose lower case depends on its place; empty if not all letters.
+
+    Some capitals become a letter and a mark, which the tokenizer joins with signs after it.
+    """
+    lower = run.lower()
+    return "" if not lower.isalpha() else run if "\u03a3" in run else lower
 
 
 class WordCache:
@@ -89,13 +93,11 @@ class WordCache:
         known, letters, signs, split = self.known, self.letters, self.signs, _WORD.fullmatch
         parts = []
         for word in words:
-            if word.isalpha():
-                parts.append((word, _lower(word), ""))
-            elif m := split(word):
-                run, sign = m.groups()
+            run, sign = (word, "") if word.isalpha() else m.groups() if (m := split(word)) else ("", "")
+            if lower := _lower(run):
                 if sign not in signs:
                     signs[sign] = self._encode(sign).tobytes()
-                parts.append((word, _lower(run), sign))
+                parts.append((word, lower, sign))
             else:
                 known[word] = self._encode(word).tobytes()
         self._learn_letters(list({run for _, run, _ in parts}.difference(letters)))

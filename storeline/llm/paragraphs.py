@@ -16,6 +16,7 @@ Those are found as equal runs of words, whatever the lines (see runs).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.buckets import bucket_tasks, distinct_buckets, group_labels
-from storeline.llm.runs import id_or_none, shared_runs
+from storeline.llm.runs import doc_or_mark, id_or_none, run_hashes, shared_runs, text_marks
 from storeline.llm.tables import read_corpus
 from storeline.operators.components import connected_components
 from storeline.operators.sizes import broadcast_if_small, stored
@@ -45,26 +46,22 @@ _FACTORS = _random.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) | np
 _MIX = _random.integers(1, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
 
 
-def long_paragraphs(text: str | None, min_words: int) -> Iterator[tuple[int, int, int, list[bytes]]]:
-    """(line number, start, characters, lower-case words) of each line with enough words."""
-    start = 0
-    for number, line in enumerate((text or "").split("\n")):
-        if len(line) >= 2 * min_words - 1:
-            words = line.lower().encode("utf-8", "replace").split()
-            if len(words) >= min_words:
-                yield number, start, len(line), words
-        start += len(line) + 1
+def text_lines(text: str, min_words: int) -> tuple[np.ndarray, Iterator[tuple[int, int, int, int, np.ndarray]]]:
+    """The hash of each lower-case word, and of every line with enough words its number, start, characters, a hash of its
+    words and the hashes of its shingles in ascending order."""
+    words = [line.split() for line in text.lower().encode("utf-8", "replace").split(b"\n")]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
 
-
-def shingle_hashes(words: list[bytes], size: int = SHINGLE_WORDS) -> np.ndarray:
-    """The distinct hashes of the word shingles, in ascending order."""
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    k = min(size, len(words))
-    digest = xxhash.xxh3_64_intdigest
-    spans = zip(starts[:len(words) - k + 1].tolist(), ends[k - 1:].tolist())
-    return np.unique(np.array([digest(joined[a:b]) for a, b in spans], dtype=np.uint64))
+    def long_lines() -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+        start = at = 0
+        runs = run_hashes(hashes, SHINGLE_WORDS) if len(hashes) >= min_words else None
+        for number, (line, its_words) in enumerate(zip(text.split("\n"), words)):
+            if len(its_words) >= min_words:
+                item = xxhash.xxh3_64_intdigest(b" ".join(its_words))
+                yield (number, start, len(line), item - (item >> 63 << 64),
+                       np.unique(runs[at:at + len(its_words) - SHINGLE_WORDS + 1]))
+            start, at = start + len(line) + 1, at + len(its_words)
+    return hashes, long_lines()
 
 
 def band_keys(hashes: np.ndarray) -> np.ndarray:
@@ -78,26 +75,35 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(29)) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def _located(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every long paragraph with the hash of its words and its bucket keys."""
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_LINE = {"paragraph": pa.int64(), "start": pa.int64(), "n_chars": pa.int64(), "item": pa.int64(), "bands": pa.list_(pa.int64())}
+
+
+def _hashed(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document its long lines with their bucket keys, and the marks of its runs of words."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_id = doc_id.as_py()
-                for number, start, chars, words in long_paragraphs(text.as_py(), min_words):
-                    item = xxhash.xxh3_64_intdigest(b" ".join(words))
-                    rows.append((doc_id, number, start, chars, item - (item >> 63 << 64),
-                                 band_keys(shingle_hashes(words))))
-            if rows:
-                ids, numbers, starts, chars, items, keys = zip(*rows)
-                flat = pa.array(np.concatenate(keys))
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * BANDS, pa.int32()), flat)
-                yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "paragraph": pa.array(numbers, pa.int64()),
-                                       "start": pa.array(starts, pa.int64()), "n_chars": pa.array(chars, pa.int64()),
-                                       "item": pa.array(items, pa.int64()), "bands": bands})
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        locate, "doc_id long, paragraph long, start long, n_chars long, item long, bands array<long>")
+            lines, keys, line_ends, marks, mark_ends = [], [], [0], [np.zeros((0, 2), np.int64)], [0]
+            for text in batch.column(1):
+                hashes, found = text_lines(text.as_py(), min_words)
+                for *line, shingles in found:
+                    lines.append(line)
+                    keys.append(band_keys(shingles))
+                line_ends.append(len(lines))
+                if len(hashes) >= min_words:
+                    marks.append(text_marks(hashes, min_words))
+                mark_ends.append(mark_ends[-1] + (len(marks[-1]) if len(hashes) >= min_words else 0))
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32()),
+                                             pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+            columns = [pa.array([line[i] for line in lines], pa.int64()) for i in range(len(_LINE) - 1)]
+            pairs, ends = np.concatenate(marks), pa.array(mark_ends, pa.int32())
+            yield pa.record_batch({
+                "doc": batch.column(0),
+                "lines": pa.ListArray.from_arrays(pa.array(line_ends, pa.int32()),
+                                                  pa.StructArray.from_arrays([*columns, bands], names=list(_LINE))),
+                "marks": pa.ListArray.from_arrays(ends, pa.array(pairs[:, 0].copy())),
+                "stretches": pa.ListArray.from_arrays(ends, pa.array(pairs[:, 1].copy()))})
+    return docs.mapInArrow(read, "doc long, lines array<struct<paragraph: long, start: long, n_chars: long, item: long, "
+                                 "bands: array<long>>>, marks array<long>, stretches array<long>")
 
 
 def _shingled(docs: DataFrame, min_words: int) -> DataFrame:
@@ -106,10 +112,9 @@ def _shingled(docs: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             items, sets = [], []
             for text in batch.column(0):
-                for *_, words in long_paragraphs(text.as_py(), min_words):
-                    item = xxhash.xxh3_64_intdigest(b" ".join(words))
-                    items.append(item - (item >> 63 << 64))
-                    sets.append(shingle_hashes(words).tobytes())
+                for *_, item, shingles in text_lines(text.as_py(), min_words)[1]:
+                    items.append(item)
+                    sets.append(shingles.tobytes())
             yield pa.record_batch({"item": pa.array(items, pa.int64()), "shingles": pa.array(sets, pa.binary())})
     return docs.select("text").mapInArrow(shingle, "item long, shingles binary")
 
@@ -146,7 +151,9 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "paragraphs")
-    places = stored(_located(docs, min_words), f"{work}/places")
+    texts = docs.select(doc_or_mark("doc_id").alias("doc"), "text").where("text IS NOT NULL")
+    hashed = stored(_hashed(texts, min_words), f"{work}/hashed")
+    places = hashed.select(id_or_none("doc").alias("doc_id"), F.inline("lines"))
     items = stored(places.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")),
                    f"{work}/items")
     members = items.select(F.explode(F.array_distinct("bands")).alias("bucket"), "item")
@@ -156,7 +163,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     wanted = stored(tasks.select("item").distinct(), f"{work}/wanted")
     sources = stored(items.join(broadcast_if_small(wanted), "item", "left_semi")
                      .select(F.col("doc_id").alias("_id")).distinct(), f"{work}/sources")
-    holding = docs.join(broadcast_if_small(sources), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    holding = texts.join(broadcast_if_small(sources), id_or_none("doc").eqNullSafe(F.col("_id")), "left_semi")
     sets = stored(_shingled(holding, min_words).join(broadcast_if_small(wanted), "item", "left_semi")
                   .groupBy("item").agg(F.first("shingles").alias("shingles")), f"{work}/sets")
 
@@ -182,7 +189,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
                            (place == F.col("first")).alias("kept"), (F.col("item") == F.col("stays")).alias("equal")),
                    f"{work}/lines")
 
-    runs = stored(shared_runs(docs, lines, min_words, f"{work}/runs"), f"{work}/shared")
+    marks = hashed.select("doc", F.inline(F.arrays_zip("marks", "stretches"))).toDF("doc", "mark", "stretch")
+    runs = stored(shared_runs(texts, marks, lines, min_words, f"{work}/runs"), f"{work}/shared")
     longer = stored(runs.where("line >= 0").groupBy(id_or_none("doc").alias("_id"), F.col("line").alias("_line"), "component_id")
                     .agg(F.min("start").alias("from"), F.max("end").alias("to")), f"{work}/longer")
     same = (F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("paragraph") == F.col("_line"))

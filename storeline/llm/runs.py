@@ -35,6 +35,9 @@ _WINDOWS = {"window": pa.int64(), "doc": pa.int64(), "pos": pa.int32(), "past":
             "told": pa.bool_(), "copied": pa.bool_(), "start": pa.int32(), "end": pa.int32(), "paragraph": pa.int32()}
 _BATCH = 1 << 17
 
+# Words of a text whose passages are looked up together.
+SLICE_WORDS = 512
+
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of each lower-case word."""
@@ -85,19 +88,9 @@ def stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray
     return firsts, past, marks[firsts], mixed.view(np.int64)
 
 
-def _marks(docs: DataFrame, min_words: int) -> DataFrame:
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found = [], [np.zeros((0, 2), np.int64)]
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = word_hashes(text.as_py())
-                if len(words) >= min_words:
-                    found.append(np.unique(np.stack(stretches(words, min_words)[2:], axis=1), axis=0))
-                    ids.append(np.full(len(found[-1]), doc))
-            marks = np.concatenate(found)
-            yield pa.record_batch({"doc": pa.array(np.concatenate([np.zeros(0, np.int64), *ids])),
-                                   "mark": pa.array(marks[:, 0].copy()), "stretch": pa.array(marks[:, 1].copy())})
-    return docs.mapInArrow(mark, "doc long, mark long, stretch long")
+def text_marks(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The distinct pairs of a mark and the hash of a stretch of windows that it stands for."""
+    return np.unique(np.stack(stretches(words, min_words)[2:], axis=1), axis=0)
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,22 +169,26 @@ def _windows(texts: DataFrame, min_words: int) -> DataFrame:
                                     "copied boolean, start int, end int, paragraph int")
 
 
+def doc_or_mark(doc_id: str) -> Column:
+    """The id, or what stands for a missing one."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
+
+
 def id_or_none(doc: str) -> Column:
     return F.when(F.col(doc) != NO_ID, F.col(doc))
 
 
-def shared_runs(docs: DataFrame, lines: DataFrame, min_words: int, work: str) -> DataFrame:
+def shared_runs(texts: DataFrame, marks: DataFrame, lines: DataFrame, min_words: int, work: str) -> DataFrame:
     """Every run of ``min_words`` equal words or more that documents share, beyond what ``lines`` tells.
 
-    ``docs`` holds doc_id and text; ``lines``, a stored table, the repeated lines
-    already found: doc_id, paragraph, start, n_chars, item (see line_item),
+    ``texts`` holds doc (see doc_or_mark) and text, ``marks`` doc, mark and stretch
+    (see text_marks) from a stored table; ``lines``, a stored table, the repeated
+    lines already found: doc_id, paragraph, start, n_chars, item (see line_item),
     component_id, kept and equal (its words are those of the line that stays).  Returns doc, paragraph,
     start, end, component_id, kept and line: the number of a copied line of the
     same component that the run continues, else -1.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc")
-    texts = docs.select(doc, "text").where("text IS NOT NULL")
-    marks = stored(_marks(texts, min_words), f"{work}/marks")
+    doc = doc_or_mark("doc_id").alias("doc")
     repeated = stored(marks.groupBy("mark").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"),
                                                   (F.min("stretch") == F.max("stretch")).alias("whole"))
                       .where("lo <> hi").select("mark", "whole"), f"{work}/repeated-marks")
@@ -232,9 +229,13 @@ def shared_runs(docs: DataFrame, lines: DataFrame, min_words: int, work: str) ->
     stay = stored(runs.where(itself).join(names.where("kept").drop("kept"), in_line, "left")
                   .withColumn("component_id", F.coalesce("component_id", F.xxhash64("doc", "pos", F.lit("run"))))
                   .select("doc", "from_rank", "pos", "past", "start", "end", "paragraph", "component_id"), f"{work}/stay")
-    places = stay.select(F.col("doc").alias("from_doc"), "from_rank", F.col("pos").alias("_pos"),
-                         F.col("past").alias("_past"), "component_id")
-    copies = (runs.where(~itself & ~F.col("known")).join(broadcast_if_small(places), ["from_doc", "from_rank"])
+    # Both sides also meet by slices of the text they are copied from, which may hold many passages.
+    slices = F.sequence(F.floor(F.col("pos") / SLICE_WORDS), F.floor((F.col("past") - 1) / SLICE_WORDS))
+    places = stay.select(F.col("doc").alias("from_doc"), "from_rank", F.explode(slices).alias("slice"),
+                         F.col("pos").alias("_pos"), F.col("past").alias("_past"), "component_id")
+    copies = (runs.where(~itself & ~F.col("known"))
+              .withColumn("slice", F.floor((F.col("pos") + F.col("shift")) / SLICE_WORDS))
+              .join(broadcast_if_small(places), ["from_doc", "from_rank", "slice"]).drop("slice")
               .where("pos + shift >= _pos AND pos + shift < _past"))
     continued = names.where("NOT kept").select(F.col("_doc").alias("doc"), F.col("_line").alias("line"), "component_id",
                                                F.lit(True).alias("continues"))

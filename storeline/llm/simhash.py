@@ -6,7 +6,7 @@ differ in at most ``max_distance`` bits agree in at least ``blocks -
 max_distance`` whole blocks, so each choice of that many blocks is a bucket key
 and every close pair meets in a bucket.  More blocks make longer keys and fewer
 chance meetings at the cost of more keys: 6 blocks give 15 keys of about 21
-bits, 8 blocks 70 keys of 32 bits for corpora of billions of documents.
+bits; from 2**27 fingerprints on, 8 blocks give 70 keys of 32 bits.
 
 Copies share a fingerprint and are folded together before the search.
 """
@@ -24,14 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.buckets import bucket_tasks, distinct_buckets, group_labels
-from storeline.llm.tables import read_corpus, without_ids
+from storeline.llm.tables import ROW, numbered, read_corpus, row_number_of, without_rows
 from storeline.operators.components import connected_components
 from storeline.operators.sizes import broadcast_if_small, stored
 from storeline.session import new_work_dir
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BLOCKS = 6
+BLOCKS, MORE_BLOCKS, MANY_FINGERPRINTS = 6, 8, 1 << 27
 
 # Distinct fingerprints of one bucket that a task compares at once.
 BLOCK_ITEMS = 4096
@@ -104,37 +104,60 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block
     return pairs.unionByName(crowds.groupBy("bucket", "left", "right").applyInPandas(links, "src long, dst long"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int | None) -> DataFrame:
+    """The columns of :func:`near_duplicates`, the number of each row, and ``component``: null without a near fingerprint,
+    else one of its fingerprints."""
+    spark = docs.sparkSession
+    work = new_work_dir(spark, "simhash")
+    rows = stored(docs.select(row_number_of(docs), "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
+                  f"{work}/rows")
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{work}/prints")
+    if blocks is None:
+        blocks = BLOCKS if prints.count() < MANY_FINGERPRINTS else MORE_BLOCKS
+    links = stored(fingerprint_links(prints, max_distance, blocks), f"{work}/links")
+    linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    groups = stored(connected_components(linked, links).withColumnRenamed("node", "fingerprint"), f"{work}/groups")
+    # Only fingerprints with links are grouped, with partial minima; all others are components of their own.
+    smallest = stored(prints.join(broadcast_if_small(groups), "fingerprint").groupBy("component")
+                      .agg(F.min("first_id").alias("smallest")), f"{work}/smallest")
+    named = groups.join(broadcast_if_small(smallest), "component")
+    classes = stored(prints.join(broadcast_if_small(named, groups.count()), "fingerprint", "left")
+                     .select("fingerprint", "component", F.when(F.col("component").isNull(), F.col("first_id"))
+                             .otherwise(F.col("smallest")).alias("component_id")), f"{work}/classes")
+    return rows.join(broadcast_if_small(classes), "fingerprint").select(
+        ROW, "doc_id", "fingerprint", "component_id", "component")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
-                    blocks: int = BLOCKS) -> DataFrame:
+                    blocks: int | None = None) -> DataFrame:
     """doc_id, fingerprint (BIGINT bits) and component_id for every row of ``docs`` (doc_id, text).
 
     Fingerprints link at ``max_distance`` differing bits or fewer; component_id
     is the smallest doc_id that links reach, the row's own included.  Null and
     empty texts have fingerprint 0 and link like any other.  A null doc_id is
     kept and never names a component unless all its members lack an id; repeated
-    rows come back as often as they came.
+    rows come back as often as they came.  ``blocks`` changes the work but not
+    the result and follows from the number of fingerprints by default.
     """
-    spark = docs.sparkSession
-    work = new_work_dir(spark, "simhash")
-    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
-                  f"{work}/rows")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{work}/prints")
-    links = stored(fingerprint_links(prints, max_distance, blocks), f"{work}/links")
-    linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    groups = connected_components(linked, links).withColumnRenamed("node", "fingerprint")
-    roots = (prints.join(groups, "fingerprint", "left")
-             .withColumn("component", F.coalesce("component", "fingerprint")))
-    smallest = roots.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = stored(roots.join(smallest, "component").select("fingerprint", "component_id"), f"{work}/classes")
-    return rows.join(broadcast_if_small(classes), "fingerprint").select("doc_id", "fingerprint", "component_id")
-
-
-def keep_one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id."""
-    found = near_duplicates(docs, **settings)
-    dropped = stored(found.where("doc_id <> component_id").select("doc_id"),
-                     new_work_dir(docs.sparkSession, "simhash-dropped"))
-    return without_ids(docs, dropped)
+    return _grouped(docs, shingle_words, max_distance, blocks).drop(ROW, "component")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
+                           blocks: int | None = None) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows that share an id but are not near each other are judged apart, and of a
+    row delivered twice one stays.
+    """
+    work = new_work_dir(docs.sparkSession, "simhash-stage")
+    rows = numbered(docs, f"{work}/docs")
+    found = stored(_grouped(rows, shingle_words, max_distance, blocks)
+                   .select(ROW, "doc_id", F.coalesce("component", "fingerprint").alias("group")), f"{work}/found")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW))
+    crowds = stored(found.groupBy("group").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                    .select("group", F.col(f"first.{ROW}").alias("stays")), f"{work}/crowds")
+    dropped = found.join(broadcast_if_small(crowds), "group").where(F.col(ROW) != F.col("stays")).select(ROW)
+    return without_rows(rows, stored(dropped, f"{work}/dropped"))
 
 
 def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators.sizes import broadcast_if_small
+from storeline.operators.sizes import broadcast_if_small, stored
 
 
 def read_corpus(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -28,6 +28,20 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) < int((1 << 40) * bound / n))
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in the stored table ``dropped``; rows without an id stay."""
-    return docs.join(broadcast_if_small(dropped.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+# Numbers the rows of a stored table, so that a decision about one holds for no other of the same id.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` stored at ``path`` with a number for each row in column ROW."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), path)
+
+
+def row_number_of(docs: DataFrame) -> Column:
+    """The stored number of a row, or a new one, which holds only once it is stored."""
+    return (F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()).alias(ROW)
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered table ``docs`` without the rows in the stored table ``dropped``, and without their numbers."""
+    return docs.join(broadcast_if_small(dropped.select(ROW)), ROW, "left_anti").drop(ROW)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -51,13 +52,24 @@ def test_exact_duplicates(docs, empty):
     for r in docs.collect():
         if r.doc_id is not None:
             groups[re.sub(SPACE, "", r.text or "")].append((-len(r.text or ""), r.doc_id))
-    want = {(i, min(g)[1], len(g), i == min(g)[1], hashlib.sha256(t.encode()).hexdigest())
-            for t, g in groups.items() for _, i in g}
+    want = Counter((i, min(g)[1], len(g), at == 0, hashlib.sha256(t.encode()).hexdigest())
+                   for t, g in groups.items() for at, (_, i) in enumerate(sorted(g)))
     got = exact.exact_duplicates(docs)
-    assert {tuple(r) for r in got.collect() if r.doc_id is not None} == want and got.count() == docs.count()
+    assert Counter(tuple(r) for r in got.collect() if r.doc_id is not None) == want and got.count() == docs.count()
     assert exact.exact_duplicates(empty).count() == 0
     kept = exact.keep_one_copy(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {w[1] for w in want} | {None}
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([*{w[1] for w in want}, None])
+
+
+@pytest.mark.parametrize("stage", [exact.keep_one_copy, simhash.keep_one_of_each_group])
+def test_copies_take_no_other_text_along(spark, stage):
+    clean = "a clean text of its own that nobody else in this table ever wrote down"
+    rows = [(1, "aaa", "en", "s"), (2, "aaa", "en", "s"), (2, clean, "en", "s"), (3, clean, "en", "s"), (3, clean, "en", "s"),
+            (None, clean, "en", "s"), (None, "quite another text without an id but with words", "en", "s"), (4, "b c d", "en", "s"),
+            (4, "b c d", "en", "s")]
+    kept = stage(_docs(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(rows[i][:2] for i in (0, 2, 6, 7))
 
 
 def test_filters_merge_across_partitions(spark):
@@ -138,6 +150,17 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(cache.ids(text), "<u4").tolist() == cache._encode(text).tolist()
 
 
+def test_words_of_many_scripts_encode_like_the_tokenizer():
+    cache = packing.WordCache(packing.tokenizer_file())
+    pick = random.Random(12)
+    letters = "aZéÉßŞİIıñœŒΑΣσςДжЯעبتहि가힣日本ǅﬁᏣ"
+    words = ["".join(pick.choices(letters, k=pick.randint(1, 7))) + "".join(pick.choices(",.!?;'\"-()", k=pick.randint(0, 3)))
+             for _ in range(4000)] + ["CUMHURİYETİ,", "SERGİ.", "İ"]
+    for at in range(0, len(words), 50):
+        text = " ".join(words[at:at + 50])
+        assert np.frombuffer(cache.ids(text), "<u4").tolist() == cache._encode(text).tolist()
+
+
 def test_repeated_passages(spark, docs, empty):
     items = [(r.doc_id, n, frozenset(zip(*[line.lower().split()[i:] for i in range(5)])))
              for r in docs.collect() for n, line in enumerate((r.text or "").split("\n")) if len(line.split()) >= 50]
@@ -233,6 +256,50 @@ def test_page_text(spark):
     assert got == {1: ("A & B First bold text. It's 1 < 2", 33), 2: ("", 0), 3: ("", 0), 4: ("cut &am", 7)}
 
 
+def test_names_of_parts():
+    tree = html.trained_tree()
+    prose = "The ferry leaves the harbour every morning at eight and comes back before it gets dark."
+    article = f"<h1><a href='/x'>Ferry</a></h1><p>{prose}</p><ul><li><a href='/a'>Timetable</a></li></ul>"
+    whole = f"Ferry {prose} Timetable"
+    for page in (f"<body class='single no-sidebar'><article>{article}</article>", f"<main class='has-menu'>{article}</main>",
+                 f"<html class='nav'><article><div class='social-science'>{article}</div></article>",
+                 f"<article>{article}<div class='post-comments'>I like it.</div></article>",
+                 f"<div id='cookieNotice'>{prose}</div><article><header class='entry-header'></header>{article}</article>",
+                 f"<header>{prose}</header><article>{article}</article><div class='sidebar left'><p>{prose}</p></div>"):
+        assert html.main_text(page, tree) == whole
+
+
+def _columns_of(tree):
+    return {tree[0]} | _columns_of(tree[2]) | _columns_of(tree[3]) if isinstance(tree, tuple) else set()
+
+
+def test_neighbours_decide_about_short_blocks():
+    assert _columns_of(html.trained_tree()) & {2, 3, 4, 5}
+    right = total = 0
+    for left_out in html.EXAMPLE_PAGES:
+        rows, labels = zip(*[html.labelled_blocks(p) for p in html.EXAMPLE_PAGES if p is not left_out])
+        tree = html.grow_tree(np.vstack(rows), np.concatenate(labels))
+        features, truth = html.labelled_blocks(left_out)
+        right, total = right + ((html.tree_shares(tree, features) > 0.5) == truth).sum(), total + len(truth)
+    assert right >= 0.88 * total, (right, total)
+
+
+def test_pages_with_many_open_tags_take_linear_time():
+    started = time.process_time()
+    page = "<div>" * 100_000 + "<article>text" + "</section>" * 100_000
+    assert html.text_blocks(page) == [("text", 1, 0.0, 1, 0)]
+    assert time.process_time() - started < 10
+
+
+def test_odd_pages(spark):
+    rows = [(1, "u", "<article><p>" + "word " * 200_000 + "</article>", 5), (2, "u", "<p>" * 50_000 + "end", 5),
+            (3, "u", "<article>a</article>", 5), (3, "u", "<article>a</article>", 5), (None, None, "<article>b", 5)]
+    schema = "page_id long, url string, html string, n_chars long"
+    got = Counter((r.page_id, r.n_chars) for r in html.extract_pages(spark.createDataFrame(rows, schema)).collect())
+    assert got[1, 999_999] == 1 and got[3, 1] == 2 and got[None, 1] == 1 and got.total() == 5
+    assert html.extract_pages(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", None, 1000)],
                                    "domain string, source string, tokens long")
