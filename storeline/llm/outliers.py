@@ -36,7 +36,7 @@ MIN_GROUP_ROWS = 100
 CORE_SHARE = 0.75
 STEPS = 5
 # Share of clean rows that may lie beyond the limit if they were normally distributed.
-TAIL = 1e-6
+TAIL = 1e-7
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -85,8 +85,8 @@ def _vector() -> list[tuple[Column, float]]:
     """The parts of a row's vector, each with the least spread that counts as variation."""
     words = F.greatest("n_words", F.lit(1))
     return [(F.log1p("n_words"), 0.5), (F.log(F.greatest("word_chars", F.lit(1)) / words), 0.1),
-            (F.sqrt(F.col("n_symbols") / words), 0.1), (F.sqrt(F.col("n_dup_lines") / words), 0.05),
-            (F.sqrt(F.col("n_repeat_words") / words), 0.15)]
+            (F.sqrt(F.col("n_symbols") / words), 0.08), (F.sqrt(F.col("n_dup_lines") / words), 0.05),
+            (F.sqrt(F.col("n_repeat_words") / words), 0.1)]
 
 
 def chi_square(share: float, parts: int) -> float:
@@ -118,13 +118,14 @@ def robust_distances(rows: DataFrame, parts: int, least_spread: list[float], wor
                      core_share: float = CORE_SHARE, steps: int = STEPS) -> DataFrame:
     """``rows`` (stored; pool, x0, x1, ...) with ``distance``, squared and scaled like a chi-square variable."""
     def estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        floor = np.diag(np.square(least_spread))
+        floor = np.square(least_spread)
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 n, total, products = row.n, np.array(row.sums), np.array(row.products).reshape(parts, parts)
                 centre = total / n
-                scatter = products / n - np.outer(centre, centre) + floor
+                scatter = products / n - np.outer(centre, centre)
+                scatter += np.diag(np.maximum(0, floor - np.diag(scatter)))
                 out.append((row.pool, centre.tolist(), np.linalg.inv(scatter).ravel().tolist()))
             yield pd.DataFrame(out, columns=["pool", "centre", "inverse"])
 

@@ -211,6 +211,17 @@ def test_outliers_are_rejected_and_clean_rows_kept(spark, empty):
     assert outliers.judge_documents(empty).count() == 0
 
 
+def test_one_odd_trait_is_enough_to_reject(spark):
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefghij", k=pick.randint(2, 9))) for _ in range(3000)]
+    clean = [(i, " ".join(pick.choices(words, k=pick.randint(80, 400))), "en", "s") for i in range(300)]
+    phrase = pick.choices(words, k=7)
+    repeats = " ".join(pick.choices(words, k=102) + phrase * 14)
+    symbols = " ".join(w + "&" * (i % 100 < 36) for i, w in enumerate(pick.choices(words, k=200)))
+    got = outliers.judge_documents(_docs(spark, [*clean, (1000, repeats, "en", "s"), (1001, symbols, "en", "s")]))
+    assert {r.doc_id for r in got.where("NOT kept AND NOT base_failed").collect()} == {1000, 1001}
+
+
 def test_small_pools_lose_no_document(spark):
     pick = random.Random(4)
 
