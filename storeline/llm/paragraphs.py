@@ -130,7 +130,9 @@ def jaccard_labels(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 
     def near(i: int) -> np.ndarray:
         mine = at[firsts[i]:firsts[i + 1]]
-        shared = np.bincount(np.concatenate([holders[bounds[v]:bounds[v + 1]] for v in mine]), minlength=len(sets))
+        counts = bounds[mine + 1] - bounds[mine]
+        places = np.arange(counts.sum()) + np.repeat(bounds[mine] - np.cumsum(counts) + counts, counts)
+        shared = np.bincount(holders[places], minlength=len(sets))
         return shared >= similarity * (sizes + sizes[i] - shared)
     return group_labels(len(sets), near)
 
