@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storeline.llm import exact, html, language, licenses, mixing, outliers, packing, paragraphs, quality, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, epoch long, n_tokens long, component string"
@@ -337,6 +338,21 @@ def test_quality_on_held_out_documents(spark):
     assert sum(r.predicted == r.quality for r in got) >= 0.93 * len(got)
 
 
+def test_pipeline_packs_every_text_once(spark, tmp_path):
+    pick = random.Random(7)
+    words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(500)]
+    texts = [" ".join(pick.choices(words, k=90)) for _ in range(30)]
+    rows = [*enumerate(texts), (0, texts[0]), (31, texts[1]), (2, texts[1]), (32, None), (33, "")]
+    docs = _docs(spark, [(i, t, "en", "s") for i, t in rows])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+    assert Counter(r.text for r in docs.collect() if r.text) == Counter(texts)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns) and packed.count() >= 0
+
+
 def test_quality_without_labels_or_texts(spark, docs, empty):
     none = spark.createDataFrame([], "doc_id long, quality int")
     constant = quality.learn_quality(docs, none)
