@@ -35,15 +35,14 @@ from storeline.sources.store import (Store, check_schema, read_store, read_table
 # Bootstrap rows loaded into an empty store: departments, then categories
 # (department by load position), then products (category by load position):
 # name, description, price, stock, category.
-BOOTSTRAP_DEPARTMENTS = ["Electronics", "Home & Kitchen", "Clothing"]
+BOOTSTRAP_DEPARTMENTS = ["Garden", "Stationery", "Toys"]
 BOOTSTRAP_CATEGORIES = [
-    ("Tablets", 1), ("Laptops", 1), ("Cookware", 2), ("Furniture", 2),
-    ("Men's Apparel", 3), ("Women's Apparel", 3),
+    ("Hand tools", 1), ("Seeds", 1), ("Notebooks", 2), ("Pens", 2), ("Board games", 3), ("Kites", 3),
 ]
 BOOTSTRAP_PRODUCTS = [
-    ("iPad Air", "Apple tablet with 10.9-inch display", "599.99", 50, 1),
-    ("MacBook Air", "Apple laptop with M1 chip", "999.99", 30, 2),
-    ("Non-Stick Pan", "High-quality non-stick pan", "29.99", 100, 3),
+    ("Trowel", "Ash handle, steel blade", "12.50", 40, 1),
+    ("Sunflower seeds", "Thirty seeds of a tall kind", "2.95", 200, 2),
+    ("Pocket notebook", "Ninety-six dotted pages", "4.20", 150, 3),
 ]
 
 

@@ -20,15 +20,15 @@ WHEN = dt.datetime(2024, 12, 12, 1, 30)
 
 # The seed's products: name, description, price, stock, category.
 SEED_PRODUCTS = [
-    ("iPad Air", "Apple tablet with 10.9-inch display", "599.99", 50, 1),
-    ("MacBook Air", "Apple laptop with M1 chip", "999.99", 30, 2),
-    ("Non-Stick Pan", "High-quality non-stick pan", "29.99", 100, 3),
-    ("Dining Table", "Wooden dining table seats 6", "299.99", 10, 4),
-    ("Men’s T-Shirt", "100% Cotton T-Shirt", "19.99", 200, 5),
-    ("Women’s Dress", "Summer dress with floral pattern", "49.99", 80, 6),
-    ("Android Tablet", "Samsung Galaxy Tab", "299.99", 40, 1),
-    ("Chef’s Knife", "Professional kitchen knife", "79.99", 60, 3),
-    ("Laptop Stand", "Adjustable stand for laptops", "39.99", 25, 2),
+    ("iPad Air", "Sample 1", "599.99", 50, 1),
+    ("MacBook Air", "Sample 2", "999.99", 30, 2),
+    ("Non-Stick Pan", "Sample 3", "29.99", 100, 3),
+    ("Dining Table", "Sample 4", "299.99", 10, 4),
+    ("Men’s T-Shirt", "Sample 5", "19.99", 200, 5),
+    ("Women’s Dress", "Sample 6", "49.99", 80, 6),
+    ("Android Tablet", "Sample 7", "299.99", 40, 1),
+    ("Chef’s Knife", "Sample 8", "79.99", 60, 3),
+    ("Laptop Stand", "Sample 9", "39.99", 25, 2),
 ]
 
 

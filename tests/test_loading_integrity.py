@@ -82,7 +82,7 @@ def test_create_then_seed_then_seed_again(spark, scratch):
     seeded, store = loading.seed_if_empty(spark, read_store(spark, store_dir))
     assert seeded
     names = sorted((r.product_id, r.product_name, r.category_id) for r in store.product.collect())
-    assert names == [(1, "iPad Air", 1), (2, "MacBook Air", 2), (3, "Non-Stick Pan", 3)]
+    assert names == [(1, "Trowel", 1), (2, "Sunflower seeds", 2), (3, "Pocket notebook", 3)]
     assert store.category.where("category_id = 5").first().department_id == 3
     seeded_twice, _ = loading.seed_if_empty(spark, store)
     assert not seeded_twice
