@@ -72,6 +72,15 @@ class EpochLog:
             return self.spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("bigint"))
         return rows.join(self.committed(), ["epoch", "attempt"], "left_semi").drop("attempt")
 
+    def of_epoch(self, epoch: int, name: str, schema: T.StructType) -> DataFrame | None:
+        """Rows of ``name`` that ``epoch`` committed, or None; looks at that epoch's folders only."""
+        try:
+            first = (self.spark.read.option("basePath", f"{self.root}/_commits").schema("tables STRING, attempt STRING")
+                     .json(f"{self.root}/_commits/epoch={epoch}/*").agg(F.min("attempt")).first()[0])
+        except AnalysisException:
+            return None
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/epoch={epoch}/attempt={first}")
+
     def latest(self, name: str, schema: T.StructType) -> DataFrame | None:
         """Rows of ``name`` from the newest committed epoch that wrote it, or None; reads no other epoch's rows."""
         commits = self._commits()

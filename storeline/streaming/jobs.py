@@ -14,9 +14,13 @@ a restart give the same final result with nothing counted twice.
   de-duplication of re-delivered copies within the watermark, and windowed
   counts per (hour, order_ref) in update mode.
 * Early cancellations: a join of two streams within a day, with watermarks.
-* Order placement, account registration and product changes re-run the
-  batch job on each micro-batch against the state committed so far (order
-  references seen, e-mails accepted, current catalog), which the log keeps.
+* Order placement: streaming ``dropDuplicates`` on seq, then keyed state per
+  order_ref that tells first submissions from retries.  Each micro-batch goes
+  through the batch job and reads nothing that earlier ones wrote except the
+  largest ids so far.
+* Account registration and product changes re-run the batch job on each
+  micro-batch against the state committed so far (e-mails accepted, current
+  catalog), which the log keeps.
 
 Timestamps are TIMESTAMP_NTZ in the store; watermarks need TIMESTAMP, so the
 jobs read them in the session time zone (UTC in the recommended settings).
@@ -24,9 +28,13 @@ jobs read them in the session time zone (UTC in the recommended settings).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeline.functions.money import line_amount
 from storeline.operators.dims import active_product_departments, join_dimension, regroup_by_department_name
@@ -35,7 +43,7 @@ from storeline.plans.placing import place_orders
 from storeline.plans.product_changes import PRODUCT_COLUMNS, apply_product_changes
 from storeline.plans.registration import CUSTOMER_FIELDS, STAFF_FIELDS, register
 from storeline.schema import ALL_SCHEMAS
-from storeline.session import new_work_dir
+from storeline.session import new_work_dir, work_root
 from storeline.sources.store import read_table
 from storeline.streaming.epochs import EpochLog
 
@@ -130,11 +138,40 @@ PLACED = _schema([("order_id", T.LongType()), ("order_ref", T.LongType()), ("seq
                   ("total_price", T.DecimalType(10, 2)), ("line_count", T.IntegerType())])
 PLACED_LINES = _schema([("order_item_id", T.LongType()), ("order_id", T.LongType()), ("product_id", T.LongType()),
                         ("quantity", T.IntegerType()), ("unit_price", T.DecimalType(10, 2))])
-SEEN_REFS = _schema([("order_ref", T.LongType()), ("seq", T.LongType())])
 ID_MAXIMA = _schema([("order_id", T.LongType()), ("order_item_id", T.LongType())])
 REJECTED_ORDERS = _schema([("seq", T.LongType()), ("order_ref", T.LongType()), ("reason", T.StringType())])
 
 
+# Timestamps keep their microseconds on the way through JSON.
+_AS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_FLAGGED = "order_ref BIGINT, submission STRING, repeated BOOLEAN"
+
+
+def _flag_repeats(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Mark the submissions of one order_ref as repeated if an earlier micro-batch had one."""
+    repeated = state.exists
+    if not repeated:
+        state.update((True,))
+    for chunk in chunks:
+        yield chunk[["order_ref", "submission"]].assign(repeated=repeated)
+
+
+def flag_repeated_submissions(requests: DataFrame) -> DataFrame:
+    """The stream ``requests`` without re-delivered copies, and with ``repeated``.
+
+    ``repeated`` is true when an earlier micro-batch held a submission of the
+    same order_ref.  The state is one flag per order_ref and every seq seen, in
+    the checkpoint, so a restart goes on with it.  Rows pass the Python step as
+    JSON, which keeps nulls, large ids and exact prices as they are.
+    """
+    schema = requests.schema
+    flagged = (requests.dropDuplicates(["seq"])
+               .select("order_ref", F.to_json(F.struct(*schema.fieldNames()), _AS_JSON).alias("submission"))
+               .groupBy("order_ref")
+               .applyInPandasWithState(_flag_repeats, _FLAGGED, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout))
+    return flagged.select(F.from_json("submission", schema, _AS_JSON).alias("r"), "repeated").select("r.*", "repeated")
+
+
 def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_dir: str,
                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Place submissions as they arrive, all or nothing each; returns every placed header."""
@@ -143,44 +180,28 @@ def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_di
     product = read_table(spark, store_dir, "product")
     purchase = read_table(spark, store_dir, "purchase")
     order_line = read_table(spark, store_dir, "order_line")
-    start_order, start_item = max_id(purchase, "order_id"), max_id(order_line, "order_item_id")
+    start = (max_id(purchase, "order_id"), max_id(order_line, "order_item_id"))
+    work_root(spark)
 
     def place_batch(batch: DataFrame, epoch: int) -> None:
         if log.is_committed(epoch):
             return
-        bounds = batch.agg(F.min("order_ref"), F.max("order_ref")).first()
-        if bounds[0] is None:
-            return
-        # Seen references are stored sorted per batch; the range filter lets
-        # Parquet statistics skip every earlier batch whose references lie
-        # outside this batch's range, instead of re-reading all history.
-        seen = (log.read("seen_refs", SEEN_REFS)
-                .where(F.col("order_ref").between(bounds[0], bounds[1])).select("order_ref", "seq"))
-        # Copies of a submission judged before are no retries: they are dropped without a trace.
-        batch = batch.dropDuplicates(["seq"]).join(seen.select("seq"), "seq", "left_anti")
-        latest = log.latest("ids", ID_MAXIMA)
-        top = latest.first() if latest is not None else None
-        order_base = top.order_id if top else start_order
-        item_base = top.order_item_id if top else start_item
-        fresh = batch.join(seen, "order_ref", "left_anti")
-        repeated = (batch.join(seen, "order_ref", "left_semi")
-                    .select("seq", "order_ref", F.lit("retry").alias("reason")))
-        result = place_orders(fresh, shopper, product, purchase, order_line, order_base, item_base)
+        # The state operators run once per micro-batch, whatever is done with their rows.
+        batch = batch.checkpoint(eager=True)
+        before = log.of_epoch(epoch - 1, "ids", ID_MAXIMA)
+        order_base, item_base = before.first() if before is not None else start
+        result = place_orders(batch.where("NOT repeated").drop("repeated"), shopper, product, purchase, order_line,
+                              order_base, item_base)
         headers = result.headers.checkpoint(eager=True)
         lines = result.order_line_rows().checkpoint(eager=True)
-        maxima = spark.createDataFrame(
-            [(max(order_base, headers.agg(F.max("order_id")).first()[0] or 0),
-              max(item_base, lines.agg(F.max("order_item_id")).first()[0] or 0))], ID_MAXIMA)
-        log.write(epoch, {
-            "placed": headers,
-            "lines": lines,
-            "seen_refs": batch.select("order_ref", "seq").sortWithinPartitions("order_ref"),
-            "ids": maxima,
-            "quarantine": result.rejected.unionByName(repeated),
-        })
-
-    _run(_stream(spark, "order_request", source, files_per_batch).writeStream.foreachBatch(place_batch),
-         out_dir)
+        retries = batch.where("repeated").select("seq", "order_ref", F.lit("retry").alias("reason"))
+        maxima = spark.createDataFrame([(max(order_base, max_id(headers, "order_id")),
+                                         max(item_base, max_id(lines, "order_item_id")))], ID_MAXIMA)
+        log.write(epoch, {"placed": headers, "lines": lines, "ids": maxima,
+                          "quarantine": result.rejected.unionByName(retries)})
+
+    _run(flag_repeated_submissions(_stream(spark, "order_request", source, files_per_batch))
+         .writeStream.outputMode("append").foreachBatch(place_batch), out_dir)
     return placed_orders_result(spark, out_dir)
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from storeline.plans import placing, product_changes, registration, reports
+from storeline.schema import ALL_SCHEMAS
 from storeline.sources.store import read_store, read_table
 from storeline.streaming import jobs
+from storeline.streaming.epochs import EpochLog
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -69,6 +74,32 @@ def test_place_orders_stream_places_what_the_batch_job_places(spark, small_dir,
     assert len(set(ids)) == len(ids) and min(ids) > top
 
 
+def test_order_stream_knows_references_of_earlier_batches(spark, small_dir, scratch):
+    """Submissions made up for the test: retries and copies in later files, nulls, large ids and exact times."""
+    customer = read_table(spark, small_dir, "shopper").first().customer_id
+    product = read_table(spark, small_dir, "product").first().product_id
+    big, at = 2 ** 60 + 1, datetime(2024, 5, 1, 10, 0, 0, 123457)
+    line = (product, 2, Decimal("19.99"))
+    first = (1, big, at, customer, None, None, [line, line])
+    files = [[first, (2, 7, at, None, None, Decimal("1.10"), [])],
+             [first, (3, big, at, customer, at, Decimal("5.00"), [line])],
+             [(4, 7, at, customer, at, Decimal("5.00"), None), (5, 8, at, customer, at, Decimal("0.01"), None),
+              (6, 9, at, customer, at, None, [None])]]
+    schema = ALL_SCHEMAS["order_request"]
+    names = ["seq", "order_ref", "submitted_at", "customer_id", "order_date", "total_price", "lines"]
+    for number, rows in enumerate(files):
+        records = [tuple(dict(zip(names, r))[c] for c in schema.fieldNames()) for r in rows]
+        spark.createDataFrame(records, schema).coalesce(1).write.parquet(f"{scratch}/feed/{number}")
+        result = jobs.place_orders_stream(spark, small_dir, f"{scratch}/feed/*", f"{scratch}/out", files_per_batch=1)
+    got = {r.seq: r for r in result.collect()}
+    assert sorted(got) == [1, 5]
+    assert (got[1].order_ref, got[1].order_date, got[1].total_price, got[1].line_count) == (big, at, Decimal("0.00"), 2)
+    assert got[5].order_id == got[1].order_id + 1
+    log = EpochLog(spark, f"{scratch}/out/log")
+    refused = {(r.seq, r.reason) for r in log.read("quarantine", jobs.REJECTED_ORDERS).collect()}
+    assert refused == {(2, "missing_customer"), (3, "retry"), (4, "retry"), (6, "invalid_line")}
+
+
 def test_register_accounts_stream_matches_batch(spark, small_dir, scratch):
     paths = land_in_parts(spark, small_dir, "signup", "seq", 4, f"{scratch}/parts")
     out = f"{scratch}/out"
