@@ -1,46 +1,30 @@
 """Licence scans by diagonal voting, with DataFrame functions only.
 
-Every rolling 3-gram of a document's words is joined to the 3-grams of the
-notices below.  A hit votes for a diagonal: the document position at which the
-notice would begin.  Votes on neighbouring diagonals belong to one place where
-words were added or left out, so they are merged, and a place counts when
-enough of the notice's 3-grams are there.  Short phrases must stand complete on
-one diagonal, which means that their words follow one another.
-
-The table of notices has a fixed size and is broadcast, so the words of a
+Every rolling 3-gram of a document's words is joined by its hash to the 3-grams
+of known phrases, notices and whole licences, and counts when the words
+themselves are equal.  A hit votes for a diagonal: the document position at
+which the wording would begin.  Votes on neighbouring diagonals belong to one
+place where words were added or left out, so they are merged.
+
+Then each place is verified as a span: of its hits only those count that follow
+the order of the licence, and they must make up enough of the span and of the
+wording.  Short phrases must stand complete on one diagonal, which means that
+their words follow one another.
+
+The table of wordings has a fixed size and is broadcast, so the words of a
 document never leave its task; only hits do.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeline.llm.license_texts import FULL_TEXTS, NOTICES, PHRASES
 from storeline.llm.tables import read_corpus
 
-# Phrases that count only word for word.
-PHRASES = [
-    ("mit", "under the mit license"),
-    ("apache-2", "apache license version 2"),
-    ("cc-by-nc", "cc by nc"),
-]
-
-# Notices that count when most of their text is there, 66 words each at most.
-NOTICES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files the software to deal in the software without restriction"),
-    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
-                 "compliance with the license"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation "
-              "either version 3 of the license or at your option any later version"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
-]
-
 GRAM_WORDS = 3
 MIN_COVERAGE = 0.8
 MAX_SHIFT = 3
@@ -59,53 +43,62 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
 
-def _gram_key(words: str, start: Column | int) -> Column:
-    """The hash of the words from ``start`` on; shorter at the end of a text, where it matches no notice."""
-    return F.xxhash64(*[F.get(words, start + i) for i in range(GRAM_WORDS)])
+def _gram(start: Column) -> Column:
+    """The words from ``start`` on and their hash; shorter at the end of a text, where they match nothing."""
+    gram = F.concat_ws(" ", *[F.get("words", start + i) for i in range(GRAM_WORDS)])
+    return F.struct(F.xxhash64(gram).alias("key"), gram.alias("gram"))
 
 
 def _template_grams(spark: SparkSession, phrases, notices) -> DataFrame:
     rows = []
     for number, (label, text) in enumerate([*phrases, *notices]):
-        words = text.split()
-        grams = [words[i:i + GRAM_WORDS] for i in range(len(words) - GRAM_WORDS + 1)]
-        if not 1 <= len(grams) <= 64:
-            raise ValueError(f"a notice has {GRAM_WORDS} to {GRAM_WORDS + 63} words: {text!r}")
+        words = [w for w in re.split(_BETWEEN_WORDS, text.lower()) if w]
+        grams = [" ".join(words[i:i + GRAM_WORDS]) for i in range(len(words) - GRAM_WORDS + 1)]
+        if not grams:
+            raise ValueError(f"a wording has at least {GRAM_WORDS} words: {text!r}")
         rows += [(g, number, label, number < len(phrases), i, len(grams)) for i, g in enumerate(grams)]
-    table = spark.createDataFrame(rows, "words array<string>, template int, label string, exact boolean, at int, grams int")
-    return table.withColumn("key", _gram_key("words", 0)).drop("words")
+    table = spark.createDataFrame(rows, "known string, template int, label string, exact boolean, at int, grams int")
+    return table.withColumn("known_key", F.xxhash64("known"))
+
+
+def _in_order(hits: Column) -> Column:
+    """How many of ``hits`` (pos, at), taken by position, go forward in the licence too."""
+    return F.aggregate(hits, F.struct(F.lit(-1).alias("last"), F.lit(0).alias("n")),
+                       lambda so_far, hit: F.when(hit["at"] > so_far["last"],
+                                                  F.struct(hit["at"].alias("last"), (so_far["n"] + 1).alias("n")))
+                       .otherwise(so_far), lambda so_far: so_far["n"])
 
 
-def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, min_coverage: float = MIN_COVERAGE,
+def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=(*NOTICES, *FULL_TEXTS), min_coverage: float = MIN_COVERAGE,
                   max_shift: int = MAX_SHIFT) -> DataFrame:
     """Licence labels of every row of ``docs`` (doc_id, text).
 
     doc_id; n_words; n_base, first_word and last_word (number of places of a
     phrase, and the smallest and largest word position where one starts, from 0);
     base_labels (of phrases) and labels (notices too), sorted and joined by
-    commas; score, the largest part of a found notice or phrase that is there, 0
-    without any.  A null text is an empty one.  Repeated rows are scanned one by
-    one.
+    commas; score, the largest part of a found wording that is there, 0 without
+    any.  ``phrases`` and ``notices`` are pairs of a label and a wording of any
+    length.  A null text is an empty one.  Repeated rows are scanned one by one.
     """
     words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _words(F.col("text")).alias("words"))
-    rolling = F.transform("words", lambda _, i: _gram_key("words", i))
     # Position 0 is a row for the document itself, which stays when nothing is found.
-    placed = words.select("doc_id", "row", F.size("words").cast("long").alias("n_words"),
-                          F.posexplode(F.concat(F.array(F.lit(0).cast("long")), rolling)).alias("pos", "key"))
+    itself = F.array(F.struct(F.lit(None).cast("long").alias("key"), F.lit("").alias("gram")))
+    placed = (words.select("doc_id", "row", F.size("words").cast("long").alias("n_words"),
+                           F.posexplode(F.concat(itself, F.transform("words", lambda _, i: _gram(i)))).alias("pos", "g"))
+              .select("doc_id", "row", "n_words", "pos", "g.key", "g.gram"))
     templates = F.broadcast(_template_grams(docs.sparkSession, phrases, notices))
-    hits = (placed.join(templates, "key", "left").where("pos = 0 OR template IS NOT NULL")
-            .select("doc_id", "row", "n_words", "template", "label", "exact", "grams",
-                    (F.col("pos") - 1 - F.col("at")).cast("long").alias("diagonal"),
-                    F.expr("shiftleft(1L, at)").alias("vote")).repartition("row"))
+    hits = (placed.join(templates, F.col("key") == F.col("known_key"), "left").where("pos = 0 OR gram = known")
+            .select("doc_id", "row", "n_words", "template", "label", "exact", "grams", "pos", "at",
+                    (F.col("pos") - 1 - F.col("at")).cast("long").alias("diagonal")).repartition("row"))
     document, notice = ["row", "doc_id", "n_words"], ["template", "label", "exact", "grams"]
-    voted = hits.groupBy(*document, *notice, "diagonal").agg(F.bit_or("vote").alias("votes"))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along)
                        > F.when(F.col("exact"), 0).otherwise(max_shift), F.lit(True))
-    places = (voted.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(along))
+    span = F.element_at("hits", -1)["pos"] - F.element_at("hits", 1)["pos"] + 1
+    places = (hits.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(along))
               .groupBy(*document, *notice, "place")
-              .agg(F.bit_or("votes").alias("votes"), F.min("diagonal").alias("start"))
-              .withColumn("coverage", F.bit_count("votes") / F.col("grams"))
+              .agg(F.array_sort(F.collect_list(F.struct("pos", "at"))).alias("hits"), F.min("diagonal").alias("start"))
+              .withColumn("coverage", F.when(F.col("template").isNotNull(), _in_order("hits") / F.greatest("grams", span)))
               .withColumn("found", F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(min_coverage)))
     base = F.col("found") & F.col("exact")
     listed = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")

@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from storeline.llm import exact, html, language, licenses, mixing, outliers, packing, paragraphs, quality, simhash
+from storeline.llm import (exact, html, language, license_texts, licenses, mixing, outliers, packing, paragraphs, quality,
+                           simhash)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, epoch long, n_tokens long, component string"
 SPACE = "[\x20\x09-\x0D]+"
@@ -258,6 +259,39 @@ def test_licenses(spark, docs, empty):
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(empty).count() == 0
 
 
+def _phrase_starts(text, phrase):
+    words, wanted = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()), phrase.split()
+    return [i for i in range(len(words)) if words[i:i + len(wanted)] == wanted]
+
+
+def test_license_phrases_like_a_search_at_every_word(spark):
+    pick = random.Random(8)
+    pool = "under the mit license apache version 2 cc by nc é - ,".split()
+    texts = [" ".join(pick.choices(pool, k=300)) + " Under the MIT license" * (i % 3) for i in range(40)]
+    want = {}
+    for i, text in enumerate(texts):
+        found = [(at, label) for label, phrase in licenses.PHRASES for at in _phrase_starts(text, phrase)]
+        want[i] = (len(found), min(found)[0] if found else None, max(found)[0] if found else None,
+                   ",".join(sorted({label for _, label in found})))
+    got = licenses.scan_licenses(_docs(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    assert want == {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels) for r in got.collect()}
+
+
+def test_whole_licenses_are_verified_as_spans(spark):
+    texts = {label: text for label, text in license_texts.FULL_TEXTS}
+    isc = texts["isc"].split()
+    changed = [w for i, w in enumerate(isc) if i % 40 != 7]
+    # The same groups of three words in another order are no licence.
+    mixed = [" ".join(isc[i:i + 3]) for i in range(len(isc) - 3)]
+    random.Random(2).shuffle(mixed)
+    rows = [("isc", "Copyright me. " + texts["isc"] + " Code follows."), ("isc", " ".join(changed)), ("zlib", texts["zlib"]),
+            ("bsd", texts["bsd"]), ("mit", texts["mit"]), ("", " ".join(mixed)), ("", " ".join(isc[:60])),
+            ("isc,mit", texts["mit"] + " and " + texts["isc"])]
+    got = licenses.scan_licenses(_docs(spark, [(i, t, None, None) for i, (_, t) in enumerate(rows)])).collect()
+    assert {r.doc_id: r.labels for r in got} == {i: labels for i, (labels, _) in enumerate(rows)}
+    assert {r.doc_id: r.score for r in got}[0] == 1.0
+
+
 def test_page_text(spark):
     page = "<html><head><title>No</title></head><nav><a href='/'>Home</a></nav><div class='ad'>Buy this now</div><article>" \
            "<h1>A &amp; B</h1><p>First <b>bold\n text.<br><p>It&#39;s 1 &lt; 2</p><script>var t='</p>';</script>" \
