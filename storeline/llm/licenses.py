@@ -18,6 +18,8 @@ document never leave its task; only hits do.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,22 +45,18 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
 
-def _gram(start: Column) -> Column:
-    """The words from ``start`` on and their hash; shorter at the end of a text, where they match nothing."""
-    gram = F.concat_ws(" ", *[F.get("words", start + i) for i in range(GRAM_WORDS)])
-    return F.struct(F.xxhash64(gram).alias("key"), gram.alias("gram"))
-
-
 def _template_grams(spark: SparkSession, phrases, notices) -> DataFrame:
     rows = []
     for number, (label, text) in enumerate([*phrases, *notices]):
         words = [w for w in re.split(_BETWEEN_WORDS, text.lower()) if w]
-        grams = [" ".join(words[i:i + GRAM_WORDS]) for i in range(len(words) - GRAM_WORDS + 1)]
+        grams = [words[i:i + GRAM_WORDS] for i in range(len(words) - GRAM_WORDS + 1)]
         if not grams:
             raise ValueError(f"a wording has at least {GRAM_WORDS} words: {text!r}")
-        rows += [(g, number, label, number < len(phrases), i, len(grams)) for i, g in enumerate(grams)]
-    table = spark.createDataFrame(rows, "known string, template int, label string, exact boolean, at int, grams int")
-    return table.withColumn("known_key", F.xxhash64("known"))
+        rows += [(*g, number, label, number < len(phrases), i, len(grams)) for i, g in enumerate(grams)]
+    known = [f"known_{i}" for i in range(GRAM_WORDS)]
+    table = spark.createDataFrame(rows, ", ".join(f"{k} string" for k in known)
+                                  + ", template int, label string, exact boolean, at int, grams int")
+    return table.withColumn("known_key", F.xxhash64(*known))
 
 
 def _in_order(hits: Column) -> Column:
@@ -80,14 +78,19 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=(*NOTICES, *FULL_TEX
     any.  ``phrases`` and ``notices`` are pairs of a label and a wording of any
     length.  A null text is an empty one.  Repeated rows are scanned one by one.
     """
-    words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _words(F.col("text")).alias("words"))
-    # Position 0 is a row for the document itself, which stays when nothing is found.
-    itself = F.array(F.struct(F.lit(None).cast("long").alias("key"), F.lit("").alias("gram")))
-    placed = (words.select("doc_id", "row", F.size("words").cast("long").alias("n_words"),
-                           F.posexplode(F.concat(itself, F.transform("words", lambda _, i: _gram(i)))).alias("pos", "g"))
-              .select("doc_id", "row", "n_words", "pos", "g.key", "g.gram"))
+    # An empty word goes first: position 0 is a row for the document itself, which stays when nothing is found.
+    words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                        F.concat(F.array(F.lit("")), _words(F.col("text"))).alias("words"))
+    gram = [f"word_{i}" for i in range(GRAM_WORDS)]
+    rolling = F.arrays_zip(*[F.slice("words", i + 1, F.size("words")).alias(g) for i, g in enumerate(gram)])
+    # The grams are a column of their own, or every exploded row would carry a copy of all words.
+    placed = (words.select("doc_id", "row", (F.size("words") - 1).cast("long").alias("n_words"), rolling.alias("rolling"))
+              .select("doc_id", "row", "n_words", F.posexplode_outer("rolling").alias("pos", "gram"))
+              .select("doc_id", "row", "n_words", "pos", "gram.*")
+              .withColumn("key", F.when(F.col("pos") > 0, F.xxhash64(*gram))))
     templates = F.broadcast(_template_grams(docs.sparkSession, phrases, notices))
-    hits = (placed.join(templates, F.col("key") == F.col("known_key"), "left").where("pos = 0 OR gram = known")
+    same_words = reduce(and_, [F.col(g) == F.col(f"known_{i}") for i, g in enumerate(gram)])
+    hits = (placed.join(templates, F.col("key") == F.col("known_key"), "left").where((F.col("pos") == 0) | same_words)
             .select("doc_id", "row", "n_words", "template", "label", "exact", "grams", "pos", "at",
                     (F.col("pos") - 1 - F.col("at")).cast("long").alias("diagonal")).repartition("row"))
     document, notice = ["row", "doc_id", "n_words"], ["template", "label", "exact", "grams"]
