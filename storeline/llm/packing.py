@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -50,36 +51,45 @@ def _lower(run: str) -> str:
     return "" if not lower.isalpha() else run if "\u03a3" in run else lower
 
 
+def _is_plain(run: str) -> bool:
+    """Whether a run of letters is Latin, Greek or Cyrillic in the lower case and composition that the tokenizer gives it."""
+    return run.isascii() or (max(run) < "\u0530" and "\u03a3" not in run and is_normalized("NFC", run))
+
+
 class WordCache:
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The tokenizer never joins text across white space, so a text's ids are
     those of its words in a row.  It also ignores letter case and encodes letters
     apart from the signs after them, so runs of letters are encoded once for all
-    their spellings.  Either table is emptied when it holds ``limit`` entries.
+    their spellings.  Most runs need no normalising and no splitting but at the
+    spaces between them, which takes half the time.  A worker keeps its tables
+    from task to task; either is emptied when it holds more than ``limit``
+    entries, about 50 to 100 MB.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.tokenizer, self.for_plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.for_plain.normalizer = None
+        self.for_plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.limit = limit
-        self.clear()
-
-    def clear(self) -> None:
         self.known, self.letters, self.signs = {}, {}, {"": b""}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def _encode(self, text: str, plain: bool = False) -> np.ndarray:
+        tokenizer = self.for_plain if plain else self.tokenizer
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _learn_letters(self, runs: list[str]) -> None:
+    def _learn_letters(self, runs: list[str], plain: bool) -> None:
         """Encode runs of letters together and split the ids where a run closes."""
         for at in range(0, len(runs), 4096):
             part = runs[at:at + 4096]
-            ids = self._encode(" ".join(part))
+            ids = self._encode(" ".join(part), plain)
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(part):
                 data, a = ids.tobytes(), 0
@@ -100,7 +110,10 @@ class WordCache:
                 parts.append((word, lower, sign))
             else:
                 known[word] = self._encode(word).tobytes()
-        self._learn_letters(list({run for _, run, _ in parts}.difference(letters)))
+        new = {run for _, run, _ in parts}.difference(letters)
+        plain = {run for run in new if _is_plain(run)}
+        self._learn_letters(list(plain), True)
+        self._learn_letters(list(new - plain), False)
         for word, run, sign in parts:
             known[word] = letters[run] + signs[sign] if sign else letters[run]
 
@@ -195,8 +208,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
                     packed, used = window()
                     yield packed
                     first, names, tokens, held = first + used, [], [], 0
-        # Workers outlive their tasks, and an idle one should not hold these tables.
-        cache.clear()
         if names:
             yield window()[0]
 
