@@ -36,6 +36,9 @@ END_ID = 1
 WINDOW_DOCS = 8192
 WINDOW_TOKENS = 1 << 24
 
+# Pieces handed on at a time, so that a window's ids are not held twice.
+BATCH_PIECES = 1024
+
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 # Letters, then ASCII punctuation without an apostrophe: both halves encode on their own.
@@ -65,10 +68,10 @@ class WordCache:
     their spellings.  Most runs need no normalising and no splitting but at the
     spaces between them, which takes half the time.  A worker keeps its tables
     from task to task; either is emptied when it holds more than ``limit``
-    entries, about 50 to 100 MB.
+    entries, about 25 to 50 MB.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.for_plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
@@ -187,8 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
         first = TaskContext.get().partitionId() << 36
         names, tokens, held = [], [], 0
 
-        def window() -> tuple[pa.RecordBatch, int]:
-            pieces = balanced_pieces([len(t) // 4 for t in tokens], capacity)
+        def packed(pieces: list[tuple[int, int, int, int, int]]) -> pa.RecordBatch:
             doc, start, length, sequence, offset = (list(c) for c in zip(*pieces))
             return pa.record_batch({
                 "doc_id": pa.array([names[d] for d in doc], pa.int64()), "start": pa.array(start, pa.int64()),
@@ -196,7 +198,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
                 "ids": pa.array([tokens[d][4 * s:4 * (s + n)] for d, s, n in zip(doc, start, length)], pa.binary()),
                 "doc_tokens": pa.array([len(tokens[d]) // 4 for d in doc], pa.int64()),
                 "sequence_id": pa.array([first + s for s in sequence], pa.int64()),
-                "offset": pa.array(offset, pa.int64())}), max(sequence) + 1
+                "offset": pa.array(offset, pa.int64())})
+
+        def window() -> Iterator[pa.RecordBatch]:
+            nonlocal first, names, tokens, held
+            pieces = balanced_pieces([len(t) // 4 for t in tokens], capacity)
+            for at in range(0, len(pieces), BATCH_PIECES):
+                yield packed(pieces[at:at + BATCH_PIECES])
+            first, names, tokens, held = first + max(p[3] for p in pieces) + 1, [], [], 0
 
         for batch in batches:
             for name, text in zip(batch.column(0), batch.column(1)):
@@ -205,11 +214,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
                 tokens.append(ids)
                 held += len(ids) // 4
                 if len(names) >= window_docs or held >= window_tokens:
-                    packed, used = window()
-                    yield packed
-                    first, names, tokens, held = first + used, [], [], 0
+                    yield from window()
         if names:
-            yield window()[0]
+            yield from window()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
 

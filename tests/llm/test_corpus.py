@@ -372,6 +372,20 @@ def test_quality_on_held_out_documents(spark):
     assert sum(r.predicted == r.quality for r in got) >= 0.93 * len(got)
 
 
+def test_a_window_handed_on_in_parts_stays_gapless(spark):
+    """One window with more pieces than are handed on at a time; texts made up for the test."""
+    n = 2 * packing.BATCH_PIECES + 5
+    docs = _docs(spark, [(i, "word " * (i % 7), "en", "s") for i in range(n)]).coalesce(1)
+    by_sequence = defaultdict(list)
+    pieces = packing.pack_documents(docs, packing.tokenizer_file(), capacity=64).collect()
+    for p in pieces:
+        by_sequence[p.sequence_id].append((p.offset, p.length))
+    assert {p.doc_id for p in pieces} == set(range(n))
+    for parts in by_sequence.values():
+        ends = [a + b for a, b in sorted(parts)]
+        assert [a for a, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 64
+
+
 def test_pipeline_packs_every_text_once(spark, tmp_path):
     pick = random.Random(7)
     words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(500)]
