@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storeline.functions.text import char_length, ci
 from storeline.operators.ids import assign_ids, max_id
 from storeline.schema import STORE_SCHEMAS
-from storeline.session import new_work_dir
+from storeline.session import new_work_dir, work_root
 from storeline.sources.store import read_table, write_snapshot, write_table
 
 CUSTOMER_FIELDS = ["first_name", "last_name", "email", "password_hash"]
@@ -58,15 +58,19 @@ def register(requests: DataFrame, accounts: DataFrame, key: str, fields: list[st
     with id column ``key``.  Accepted rows: key, seq, fields.  Rejected rows:
     seq, email, reason.
     """
+    work_root(requests.sparkSession)
     checked = requests.select("seq", *fields).withColumn("reason", _invalid_reason("role" in fields))
     valid = checked.where(F.col("reason").isNull()).withColumn("_email", ci("email"))
-    taken = accounts.where(F.col("email").isNotNull()).select(ci("email").alias("_email")).distinct()
+    # Only the addresses that the batch names are compared with each other, not those of all accounts.
+    taken = (accounts.where(F.col("email").isNotNull()).select(ci("email").alias("_email"))
+             .join(valid.select("_email"), "_email", "left_semi").distinct())
     first_seq = valid.groupBy("_email").agg(F.min("seq").alias("seq")).select("seq")
     judged = (valid
               .join(taken.withColumn("_taken", F.lit(True)), "_email", "left")
               .join(first_seq.withColumn("_first", F.lit(True)), "seq", "left")
               .withColumn("reason", F.when(F.col("_taken"), F.lit("email_taken"))
-                          .when(F.col("_first").isNull(), F.lit("email_repeated"))))
+                          .when(F.col("_first").isNull(), F.lit("email_repeated")))
+              .select("seq", *fields, "reason").checkpoint())
     accepted = assign_ids(judged.where(F.col("reason").isNull()).select("seq", *fields),
                           ["seq"], max_id(accounts, key), key)
     rejected = (checked.where(F.col("reason").isNotNull()).select("seq", "email", "reason")

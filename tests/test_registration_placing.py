@@ -71,3 +71,9 @@ def test_placement_is_all_or_nothing(spark, small_dir, scratch):
     assert read_table(spark, out, "purchase").count() == len(ids), "stored orders are not copied"
     considered = tables["order_request"].dropDuplicates(["seq"]).count()
     assert len(ids) + result.rejected.count() == considered
+
+
+def test_accounts_are_compared_with_sign_ups_once(spark, small_dir):
+    """Neither the accepted nor the rejected rows read the accounts again."""
+    result = registration.register_customers(read_table(spark, small_dir, "signup"), read_table(spark, small_dir, "shopper"))
+    assert not any("shopper" in f for rows in (result.accepted, result.rejected) for f in rows.inputFiles())
