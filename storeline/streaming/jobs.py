@@ -14,8 +14,8 @@ a restart give the same final result with nothing counted twice.
   de-duplication of re-delivered copies within the watermark, and windowed
   counts per (hour, order_ref) in update mode.
 * Early cancellations: a join of two streams within a day, with watermarks.
-* Order placement: streaming ``dropDuplicates`` on seq, then keyed state per
-  order_ref that tells first submissions from retries.  Each micro-batch goes
+* Order placement: streaming ``dropDuplicates`` on seq and on order_ref, which
+  tells first submissions from copies and retries.  Each micro-batch goes
   through the batch job and reads nothing that earlier ones wrote except the
   largest ids so far.
 * Account registration and product changes re-run the batch job on each
@@ -28,13 +28,9 @@ jobs read them in the session time zone (UTC in the recommended settings).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeline.functions.money import line_amount
 from storeline.operators.dims import active_product_departments, join_dimension, regroup_by_department_name
@@ -142,34 +138,26 @@ ID_MAXIMA = _schema([("order_id", T.LongType()), ("order_item_id", T.LongType())
 REJECTED_ORDERS = _schema([("seq", T.LongType()), ("order_ref", T.LongType()), ("reason", T.StringType())])
 
 
-# Timestamps keep their microseconds on the way through JSON.
-_AS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_FLAGGED = "order_ref BIGINT, submission STRING, repeated BOOLEAN"
-
-
-def _flag_repeats(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Mark the submissions of one order_ref as repeated if an earlier micro-batch had one."""
-    repeated = state.exists
-    if not repeated:
-        state.update((True,))
-    for chunk in chunks:
-        yield chunk[["order_ref", "submission"]].assign(repeated=repeated)
+def first_seen(requests: DataFrame) -> DataFrame:
+    """``submission`` for every new seq of the stream ``requests``, and ``order_ref`` alone for every new order_ref.
 
+    One streaming ``dropDuplicates`` keeps both kinds of keys in the checkpoint, so a
+    restart goes on with them, and copies and references of earlier micro-batches
+    are told without reading what those wrote.
+    """
+    submission = F.struct(*requests.columns)
+    empty = F.lit(None).cast(requests.schema)
+    rows = F.array(F.struct(F.lit(False).alias("is_ref"), F.col("seq").alias("key"), submission.alias("submission")),
+                   F.struct(F.lit(True).alias("is_ref"), F.col("order_ref").alias("key"), empty.alias("submission")))
+    return requests.select(F.explode(rows).alias("r")).select("r.*").dropDuplicates(["is_ref", "key"])
 
-def flag_repeated_submissions(requests: DataFrame) -> DataFrame:
-    """The stream ``requests`` without re-delivered copies, and with ``repeated``.
 
-    ``repeated`` is true when an earlier micro-batch held a submission of the
-    same order_ref.  The state is one flag per order_ref and every seq seen, in
-    the checkpoint, so a restart goes on with it.  Rows pass the Python step as
-    JSON, which keeps nulls, large ids and exact prices as they are.
-    """
-    schema = requests.schema
-    flagged = (requests.dropDuplicates(["seq"])
-               .select("order_ref", F.to_json(F.struct(*schema.fieldNames()), _AS_JSON).alias("submission"))
-               .groupBy("order_ref")
-               .applyInPandasWithState(_flag_repeats, _FLAGGED, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout))
-    return flagged.select(F.from_json("submission", schema, _AS_JSON).alias("r"), "repeated").select("r.*", "repeated")
+def flag_repeated_submissions(batch: DataFrame) -> DataFrame:
+    """The submissions of a micro-batch of :func:`first_seen`; ``repeated`` if an earlier one had the same order_ref."""
+    new = batch.where("is_ref").select(F.col("key").alias("_ref"), F.lit(False).alias("_repeated"))
+    submissions = batch.where("NOT is_ref").select("submission.*")
+    return (submissions.join(new, F.col("order_ref").eqNullSafe(F.col("_ref")), "left")
+            .withColumn("repeated", F.coalesce("_repeated", F.lit(True))).drop("_ref", "_repeated"))
 
 
 def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_dir: str,
@@ -187,7 +175,7 @@ def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_di
         if log.is_committed(epoch):
             return
         # The state operators run once per micro-batch, whatever is done with their rows.
-        batch = batch.checkpoint(eager=True)
+        batch = flag_repeated_submissions(batch.checkpoint(eager=True)).checkpoint(eager=True)
         before = log.of_epoch(epoch - 1, "ids", ID_MAXIMA)
         order_base, item_base = before.first() if before is not None else start
         result = place_orders(batch.where("NOT repeated").drop("repeated"), shopper, product, purchase, order_line,
@@ -200,7 +188,7 @@ def place_orders_stream(spark: SparkSession, store_dir: str, source: str, out_di
         log.write(epoch, {"placed": headers, "lines": lines, "ids": maxima,
                           "quarantine": result.rejected.unionByName(retries)})
 
-    _run(flag_repeated_submissions(_stream(spark, "order_request", source, files_per_batch))
+    _run(first_seen(_stream(spark, "order_request", source, files_per_batch))
          .writeStream.outputMode("append").foreachBatch(place_batch), out_dir)
     return placed_orders_result(spark, out_dir)
 

@@ -100,6 +100,19 @@ def test_order_stream_knows_references_of_earlier_batches(spark, small_dir, scra
     assert refused == {(2, "missing_customer"), (3, "retry"), (4, "retry"), (6, "invalid_line")}
 
 
+def test_submissions_are_flagged_by_the_references_new_to_their_batch(spark):
+    """Submissions made up for the test: reference 7 came in an earlier batch, 8 and the missing one are new."""
+    schema = ALL_SCHEMAS["order_request"]
+    at = datetime(2024, 5, 1)
+    rows = [{"seq": seq, "order_ref": ref, "submitted_at": at} for seq, ref in ((4, 7), (5, 8), (5, 8), (6, 8), (7, None))]
+    requests = spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows],
+                                     "".join(f", {f.name} {f.dataType.simpleString()}" for f in schema)[2:])
+    batch = jobs.first_seen(requests).where("NOT (is_ref AND key <=> 7)")
+    flagged = jobs.flag_repeated_submissions(batch)
+    assert sorted((r.seq, r.repeated) for r in flagged.collect()) == [(4, True), (5, False), (6, False), (7, False)]
+    assert flagged.drop("repeated").columns == schema.fieldNames()
+
+
 def test_register_accounts_stream_matches_batch(spark, small_dir, scratch):
     paths = land_in_parts(spark, small_dir, "signup", "seq", 4, f"{scratch}/parts")
     out = f"{scratch}/out"
