@@ -5,8 +5,8 @@ not the order or the products exist; quantities and repeated lines do not
 matter.
 
 * Pairs come from :func:`storeline.operators.pairs.group_pairs`, which cuts
-  large baskets into bounded blocks, and are counted with partial aggregation.
-  Products found in a single basket cannot be part of a pair seen twice and
+  large baskets into bounded blocks, and are counted in as many tasks as their
+  number needs.  Products found in a single basket cannot be part of a pair seen twice and
   are dropped before any pair is formed.
 * Clusters are connected components of the bought-together graph.  The graph
   is built as a star per basket (every product linked to the basket's
@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators.components import connected_components
-from storeline.operators.pairs import group_pairs
+from storeline.operators.pairs import group_pairs, pair_counts
+from storeline.operators.sizes import in_parts, stored
+from storeline.session import new_work_dir
 from storeline.sources.store import read_table
 
 
@@ -39,13 +41,19 @@ def _baskets_per_product(items: DataFrame) -> DataFrame:
 
 def product_pair_co_purchase(order_line: DataFrame, min_orders: int = 2) -> DataFrame:
     """product_a < product_b with the number of baskets holding both, when at least ``min_orders``."""
-    items = basket_items(order_line)
-    frequent = _baskets_per_product(items).where(F.col("baskets") >= min_orders).select("product_id")
-    kept = items.join(frequent, "product_id", "left_semi")
-    pairs = group_pairs(kept, "order_id", "product_id")
-    return (pairs.groupBy(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"))
-            .agg(F.count(F.lit(1)).alias("orders"))
-            .where(F.col("orders") >= min_orders))
+    keys = ["order_id", "product_id"]
+    lines = order_line.select(*keys).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    rows = order_line.count()
+    items = in_parts(lines, rows, *keys).distinct()
+    if min_orders > 1:
+        # One row per product of a single order, so this join has no frequent key.
+        single = (lines.groupBy("product_id").agg(F.min("order_id").alias("order_id"), F.max("order_id").alias("_last"))
+                  .where(F.col("order_id") == F.col("_last")).select(*keys))
+        items = items.join(in_parts(single, rows, *keys), keys, "left_anti")
+    items = stored(items, new_work_dir(order_line.sparkSession, "product_pair_co_purchase"))
+    return (pair_counts(items, "order_id", "product_id").where(F.col("groups") >= min_orders)
+            .select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                    F.col("groups").alias("orders")))
 
 
 def product_co_purchase_components(order_line: DataFrame) -> DataFrame:

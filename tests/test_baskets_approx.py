@@ -74,3 +74,10 @@ def test_components_share_ids_within_orders(spark, small_dir):
     joined = (lines.join(comp, "product_id").groupBy("order_id")
               .agg(F.count_distinct("component_id").alias("n")))
     assert joined.where("n > 1").count() == 0
+
+
+def test_pairs_are_counted_in_more_tasks_when_there_are_more(spark, small_dir, monkeypatch):
+    from storeline.operators import sizes
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 1000)
+    pairs = baskets.product_pair_co_purchase(read_table(spark, small_dir, "order_line"))
+    assert pairs.rdd.getNumPartitions() > 50

@@ -54,3 +54,9 @@ def test_email_shape(spark):
     df = spark.createDataFrame([(k,) for k in cases], "e STRING")
     got = {r.e: r.ok for r in df.select("e", is_well_formed_email("e").alias("ok")).collect()}
     assert got == cases
+
+
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    from storeline.operators import sizes
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 10)
+    assert sizes.in_parts(spark.range(1000), 1000, "id").rdd.getNumPartitions() == 100
