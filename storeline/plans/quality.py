@@ -6,10 +6,9 @@ well-formed e-mails and an offered staff role.  Extracts are taken table by
 table and these rules are not guaranteed, so each rule becomes a job that
 reports its violations as rows instead of rejecting the load.
 
-Each check reads every table once.  Uniqueness is a grouped count with
-map-side partial aggregation (a value repeated a billion times costs one
-partial row per task); foreign keys are anti-joins on the narrow key columns,
-planned by size with skew splitting; column checks are a single projection
+Uniqueness is a grouped count and foreign keys are anti-joins of the distinct
+values, both in as many tasks as the rows need; only rows that name a missing
+parent are then looked up.  Column checks are a single projection
 per table that emits an array of findings, exploded only where non-empty.
 """
 
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.functions.text import char_length, ci, is_blank, is_well_formed_email
+from storeline.operators.sizes import broadcast_if_small, in_parts, stored
 from storeline.schema import (FOREIGN_KEYS, MAX_LENGTHS, OFFERED_ROLES, PRIMARY_KEYS,
                               required_columns)
 from storeline.session import new_work_dir
@@ -38,7 +38,8 @@ def check_unique(store: Store) -> DataFrame:
     tables = store.tables()
     found = []
     for table, key in PRIMARY_KEYS.items():
-        found.append(tables[table].where(F.col(key).isNotNull())
+        keys = tables[table].select(key).where(F.col(key).isNotNull())
+        found.append(in_parts(keys, tables[table].count(), key)
                      .groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
                      .where(F.col("occurrences") > 1)
                      .select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
@@ -63,10 +64,14 @@ def check_foreign_keys(store: Store) -> DataFrame:
     found = []
     for fk in FOREIGN_KEYS:
         child_key = PRIMARY_KEYS[fk.child]
-        parents = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
-        orphans = (tables[fk.child].select(F.col(child_key).alias("row_id"), fk.column)
-                   .where(F.col(fk.column).isNotNull())
-                   .join(parents, fk.column, "left_anti"))
+        child, parent = tables[fk.child], tables[fk.parent]
+        rows = max(child.count(), parent.count())
+        named = in_parts(child.select(fk.column).where(F.col(fk.column).isNotNull()), rows, fk.column).distinct()
+        parents = in_parts(parent.select(F.col(fk.parent_key).alias(fk.column)), rows, fk.column)
+        missing = stored(named.join(parents, fk.column, "left_anti"),
+                         new_work_dir(child.sparkSession, "missing_parents"))
+        orphans = (child.select(F.col(child_key).alias("row_id"), fk.column)
+                   .join(broadcast_if_small(missing), fk.column))
         if fk.child == "order_line":
             orphans = orphans.dropDuplicates(["row_id"])
         found.append(orphans.select(F.lit(fk.child).alias("table_name"), "row_id",

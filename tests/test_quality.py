@@ -9,7 +9,7 @@ import pytest
 
 from storeline.plans import quality
 from storeline.schema import STORE_SCHEMAS
-from storeline.sources.store import Store
+from storeline.sources.store import Store, read_store
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -60,3 +60,10 @@ def test_planted_faults_reported_once(damaged):
     account = sorted(tuple(r) for r in quality.check_account_fields(damaged).collect())
     assert account == [("shopper", 2, "empty_name"), ("staff", 1, "bad_email"), ("staff", 1, "bad_role"),
                        ("staff", 2, "empty_name")]
+
+
+def test_key_check_uses_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    from storeline.operators import sizes
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 1000)
+    store = read_store(spark, small_dir)
+    assert quality.check_unique(store).rdd.getNumPartitions() > store.order_line.count() / 1000
